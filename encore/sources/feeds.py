@@ -13,6 +13,14 @@ from pyspark.sql import types as T
 
 LANDING_COLUMNS = ("feed", "file_name", "arrived_at")
 
+_TYPES = {
+    "BIGINT": T.LongType,
+    "INT": T.IntegerType,
+    "STRING": T.StringType,
+    "DATE": T.DateType,
+    "TIMESTAMP": T.TimestampType,
+}
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -24,13 +32,22 @@ class Entity:
     sequence: str
     source_ddl: str  # column order and types of the CSV source, bound by position
 
+    @property
+    def source_fields(self) -> list[tuple[str, str]]:
+        """(name, SQL type) of each source column, in source order."""
+        out = []
+        for part in self.source_ddl.split(","):
+            name, sql_type = part.split()
+            out.append((name, sql_type))
+        return out
+
     @property
     def source_schema(self) -> T.StructType:
-        return T._parse_datatype_string(self.source_ddl)
+        return T.StructType([T.StructField(n, _TYPES[t](), True) for n, t in self.source_fields])
 
     @property
     def source_columns(self) -> list[str]:
-        return [f.name for f in self.source_schema.fields]
+        return [n for n, _ in self.source_fields]
 
 
 LISTENS = Entity(
