@@ -6,68 +6,79 @@ listener-day. Output: pairs of items whose member sets overlap by at least a thr
 
 Prefix filtering: order every item's members by a global order that puts rare members
 first (member frequency, then id). If two sets share at least ``t`` members, the first
-``|A| - t + 1`` members of ``A`` and of ``B`` must intersect. So candidate pairs come only
+``|A| - t + 1`` members of ``A`` and of ``B`` must intersect (for a Jaccard threshold
+``tau`` the prefix is ``|A| - ceil(tau |A|) + 1`` long). So candidate pairs come only
 from members inside some item's prefix - the rare members - and a member held by nearly
 everyone (the viral track, the shared account) almost never generates candidates. Each
-candidate is then verified by counting its shared members with a join, which is exact.
+candidate is then verified by counting its shared members with a join over the members of
+its smaller set, which is exact.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ordered(sets: DataFrame) -> DataFrame:
-    """Each (item, member) with the member's frequency, the set size and the member's
-    position in the item's rare-first order."""
+def _with_frequency(sets: DataFrame) -> DataFrame:
     freq = sets.groupBy("member").agg(F.count(F.lit(1)).alias("_freq"))
-    s = sets.join(freq, "member")
-    size = F.count(F.lit(1)).over(Window.partitionBy("item"))
-    pos = F.row_number().over(Window.partitionBy("item").orderBy("_freq", "member"))
-    return s.select("item", "member", size.alias("_size"), pos.alias("_pos"))
+    return sets.join(freq, "member")
 
 
-def _prefix_len_overlap(t: int):
-    return F.col("_size") - F.lit(t) + 1
+def _prefix_by_overlap(sets: DataFrame, t: int) -> DataFrame:
+    """Prefix for an overlap threshold: every member except the ``t - 1`` last in the
+    rare-first order. Only those few are ranked, as a per-item top-k that Spark limits on
+    the map side before the shuffle, so a huge item is never sorted in one task."""
+    if t <= 1:
+        return sets
+    s = _with_frequency(sets)
+    last_first = Window.partitionBy("item").orderBy(F.col("_freq").desc(), F.col("member").desc())
+    tail = s.withColumn("_r", F.row_number().over(last_first)).filter(F.col("_r") <= t - 1).select(
+        "item", "member")
+    return sets.join(tail, ["item", "member"], "left_anti")
 
 
-def _prefix_len_jaccard(tau: float):
-    # |A ∩ B| >= tau * |A|  is implied by J(A, B) >= tau, so overlap >= ceil(tau |A|)
-    return F.col("_size") - F.ceil(F.col("_size") * F.lit(tau)) + 1
+def _prefix_by_jaccard(sets: DataFrame, sizes: DataFrame, tau: float) -> DataFrame:
+    """Prefix for a Jaccard threshold: the first ``|A| - ceil(tau |A|) + 1`` members."""
+    s = _with_frequency(sets).join(sizes, "item")
+    rare_first = Window.partitionBy("item").orderBy("_freq", "member")
+    plen = F.col("size") - F.ceil(F.col("size") * F.lit(tau)) + 1
+    return s.withColumn("_pos", F.row_number().over(rare_first)).filter(F.col("_pos") <= plen).select(
+        "item", "member")
 
 
 def similar_pairs(sets: DataFrame, min_overlap: int | None = None, min_jaccard: float | None = None) -> DataFrame:
     """Pairs ``item_a < item_b`` with ``overlap >= min_overlap`` or ``jaccard >= min_jaccard``.
 
-    ``sets`` has columns ``item`` and ``member`` (distinct rows). Returns ``item_a,
-    item_b, overlap, size_a, size_b, jaccard``.
+    ``sets`` has columns ``item`` and ``member`` (repeated rows are ignored). Returns
+    ``item_a, item_b, overlap, size_a, size_b, jaccard``.
     """
     if (min_overlap is None) == (min_jaccard is None):
         raise ValueError("give exactly one of min_overlap and min_jaccard")
     sets = sets.select("item", "member").distinct()
-    o = _ordered(sets)
-    plen = _prefix_len_overlap(min_overlap) if min_overlap is not None else _prefix_len_jaccard(min_jaccard)
-    prefix = o.filter(F.col("_pos") <= plen).select("item", "member")
+    sizes = sets.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
+    if min_overlap is not None:
+        prefix = _prefix_by_overlap(sets, min_overlap)
+    else:
+        prefix = _prefix_by_jaccard(sets, sizes, min_jaccard)
     a = prefix.select(F.col("item").alias("item_a"), "member")
     b = prefix.select(F.col("item").alias("item_b"), "member")
     candidates = a.join(b, "member").filter(F.col("item_a") < F.col("item_b")).select(
         "item_a", "item_b").distinct()
-    # verify: shared members of each candidate, counted exactly
-    ma = sets.select(F.col("item").alias("item_a"), "member")
-    mb = sets.select(F.col("item").alias("item_b"), "member")
-    shared = candidates.join(ma, "item_a").join(mb, ["item_b", "member"]).groupBy("item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("overlap"))
-    sizes = o.groupBy("item").agg(F.first("_size").alias("size"))
-    out = shared.join(sizes.select(F.col("item").alias("item_a"), F.col("size").alias("size_a")), "item_a") \
-        .join(sizes.select(F.col("item").alias("item_b"), F.col("size").alias("size_b")), "item_b")
-    out = out.withColumn("jaccard", F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap")))
+    sa = sizes.select(F.col("item").alias("item_a"), F.col("size").alias("size_a"))
+    sb = sizes.select(F.col("item").alias("item_b"), F.col("size").alias("size_b"))
+    cand = candidates.join(sa, "item_a").join(sb, "item_b")
+    # verify each candidate exactly, walking the members of its smaller set only
+    small_first = F.col("size_a") <= F.col("size_b")
+    cand = cand.select(
+        "item_a", "item_b", "size_a", "size_b",
+        F.when(small_first, F.col("item_a")).otherwise(F.col("item_b")).alias("_probe"),
+        F.when(small_first, F.col("item_b")).otherwise(F.col("item_a")).alias("_other"))
+    probe = sets.select(F.col("item").alias("_probe"), "member")
+    other = sets.select(F.col("item").alias("_other"), "member")
+    shared = cand.join(probe, "_probe").join(other, ["_other", "member"]).groupBy(
+        "item_a", "item_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("overlap"))
+    out = shared.withColumn(
+        "jaccard", F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap")))
     cond = (F.col("overlap") >= min_overlap) if min_overlap is not None else (F.col("jaccard") >= min_jaccard)
     return out.filter(cond).select("item_a", "item_b", "overlap", "size_a", "size_b", "jaccard")
-
-
-def prefix_bound(size: int, min_jaccard: float) -> int:
-    """Prefix length used for a set of ``size`` members at a Jaccard threshold."""
-    return size - math.ceil(size * min_jaccard) + 1
