@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import columns as C
-from encore.operators import sequences
+from encore.operators import sequences, star
 from encore.plans import model_tables as _M
 from encore.plans.layers import Layers
 
@@ -175,7 +175,8 @@ def weekend_vs_weekday_listening(spark: SparkSession, root: str) -> DataFrame:
     """Listening on weekend days versus weekdays, by the calendar's weekend flag."""
     layers = Layers(spark, root)
     f = open_listens(layers)
-    cal = F.broadcast(layers.calendar_current.select(F.col("date_key").alias("_k"), "is_weekend"))
+    cal = star.bounded_broadcast(layers.calendar_current.select(F.col("date_key").alias("_k"), "is_weekend"),
+                                 star.CALENDAR_MAX_ROWS)
     j = f.join(cal, f["date_key"] == cal["_k"], "left")
     return j.groupBy("is_weekend").agg(
         _count().alias("listens"), _listeners().alias("listeners"),

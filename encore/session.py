@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this library assumes: UTC timestamps, adaptive execution with
 # runtime broadcast (bounded by measured sizes) and skew splitting for the hot track and
-# account keys, and Arrow for the few pandas steps.
+# account keys, Arrow for the few pandas steps, and RocksDB for streaming state (the
+# dedup state holds one flag per change ever seen, far more than fits in executor heaps).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from encore.session import apply_settings
+
 LANDING_COLUMNS = ("feed", "file_name", "arrived_at")
 
 _TYPES = {
@@ -98,7 +100,12 @@ def table_path(root: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Batch read of one Parquet table under ``root``."""
+    """Batch read of one Parquet table under ``root``.
+
+    Every job reads its feeds through here, so this is where the session is put on the
+    library's settings (UTC above all: days, months and hours are UTC calendar units).
+    """
+    apply_settings(spark)
     return spark.read.parquet(table_path(root, table))
 
 
