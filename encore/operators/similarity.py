@@ -38,13 +38,31 @@ def _prefix_by_overlap(sets: DataFrame, t: int) -> DataFrame:
     return sets.join(tail, ["item", "member"], "left_anti")
 
 
+# Rank accuracy of the per-item cut-off quantile (rank error at most size / accuracy).
+CUTOFF_ACCURACY = 10_000
+# The cut-off is read off a grid of quantiles, rounded up to the next step.
+CUTOFF_STEPS = 100
+
+
 def _prefix_by_jaccard(sets: DataFrame, sizes: DataFrame, tau: float) -> DataFrame:
-    """Prefix for a Jaccard threshold: the first ``|A| - ceil(tau |A|) + 1`` members."""
-    s = _with_frequency(sets).join(sizes, "item")
-    rare_first = Window.partitionBy("item").orderBy("_freq", "member")
+    """Prefix for a Jaccard threshold: at least the first ``|A| - ceil(tau |A|) + 1``
+    members in rare-first order.
+
+    Each item's cut-off is a quantile of a numeric order key (member frequency, then a
+    member hash), read from a grid of quantiles at the first step beyond the needed rank
+    plus the sketch's rank error, so rounding and error can only lengthen the prefix. Quantile sketches merge map-side, so even an item
+    held by most members is never sorted in one task; a longer prefix only adds candidates,
+    and every candidate is verified exactly.
+    """
+    s = _with_frequency(sets).withColumn(
+        "_key", F.col("_freq") * F.lit(1 << 32) + F.xxhash64("member").bitwiseAND(F.lit(0xFFFFFFFF)))
     plen = F.col("size") - F.ceil(F.col("size") * F.lit(tau)) + 1
-    return s.withColumn("_pos", F.row_number().over(rare_first)).filter(F.col("_pos") <= plen).select(
-        "item", "member")
+    share = F.least(F.lit(1.0), (plen + F.col("size") / F.lit(CUTOFF_ACCURACY) + 1) / F.col("size"))
+    grid = F.array(*[F.lit(i / CUTOFF_STEPS) for i in range(CUTOFF_STEPS + 1)])
+    cuts = s.groupBy("item").agg(F.percentile_approx("_key", grid, CUTOFF_ACCURACY).alias("_cuts"))
+    cut = cuts.join(sizes, "item").select(
+        "item", F.element_at("_cuts", (F.ceil(share * CUTOFF_STEPS) + 1).cast("int")).alias("_cut"))
+    return s.join(cut, "item").filter(F.col("_key") <= F.col("_cut")).select("item", "member")
 
 
 def similar_pairs(sets: DataFrame, min_overlap: int | None = None, min_jaccard: float | None = None) -> DataFrame:
