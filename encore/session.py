@@ -91,8 +91,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for the few pandas steps).
 
-    The package is zipped once per session into the shared folder and added with
-    ``addPyFile``, the same way ``--py-files`` would distribute it.
+    On a cluster the package is deployed with ``--py-files`` (or installed on the nodes),
+    and nothing happens here. When the shared folder is a plain local path (a single
+    machine or a shared mount), the package is zipped there once per session and added
+    with ``addPyFile``, the same way ``--py-files`` would distribute it.
     """
     import os
     import zipfile
@@ -104,8 +106,11 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/encore/code-{uuid.uuid4().hex[:12]}"
+    target = f"{base}/encore/code-{uuid.uuid4().hex[:12]}"
     local = target[len("file:"):] if target.startswith("file:") else target
     os.makedirs(local, exist_ok=True)
     archive = os.path.join(local, "encore.zip")
