@@ -60,7 +60,8 @@ def approx_top_tracks(spark: SparkSession, root: str, share: float = HEAVY_HITTE
     """Tracks holding at least 1% of all listening events, with their event counts.
 
     Counts combine map-side (one small counter per track and partition); the threshold is
-    a scalar subquery over the same counts, so nothing is looped over on the driver.
+    a scalar subquery over the same counts, whose shuffles Spark reuses at run time, so the
+    listens are read once and nothing is looped over on the driver.
     """
     f = _open_listens(spark, root).filter(F.col("track_id").isNotNull())
     counts = f.groupBy("track_id").agg(F.count(F.lit(1)).alias("listens_estimate"))
