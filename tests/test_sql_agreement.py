@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from encore.plans import approx, audits, listeners, listening, model_tables
+from encore.plans import approx, audits, drift, listeners, listening, model_tables, taste
 
 CASES = [
     (listening.listening_by_genre_and_plan, listening.LISTENING_BY_GENRE_AND_PLAN_SQL),
@@ -64,6 +64,10 @@ CASES = [
     (listeners.email_failures_by_channel, listeners.EMAIL_FAILURES_BY_CHANNEL_SQL),
     (listeners.listener_latest_email, listeners.LISTENER_LATEST_EMAIL_SQL),
     (approx.approx_top_tracks, approx.APPROX_TOP_TRACKS_SQL),
+    (drift.wide_table_drift, drift.WIDE_TABLE_DRIFT_SQL),
+    (taste.listener_similarity_components, taste.LISTENER_SIMILARITY_COMPONENTS_SQL),
+    (taste.artist_listener_overlap, taste.ARTIST_LISTENER_OVERLAP_SQL),
+    (taste.co_listened_track_pairs, taste.CO_LISTENED_TRACK_PAIRS_SQL),
 ]
 
 
