@@ -4,7 +4,7 @@ and genre backfill. All pair finding goes through the exact prefix-filtered simi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.operators import graph, similarity
@@ -16,6 +16,9 @@ MIN_SHARED_TRACKS = 5
 MIN_ARTIST_LISTENERS = 50
 OVERLAP_JACCARD = 0.4
 MIN_PAIR_SUPPORT = 3
+NEIGHBOUR_MIN_LISTENERS = 20
+NEIGHBOUR_MIN_JACCARD = 0.1
+NEIGHBOURS_PER_ARTIST = 10
 BACKFILL_MIN_SHARED_LISTENERS = 5
 
 
@@ -47,6 +50,26 @@ def artist_listener_overlap(spark: SparkSession, root: str, min_listeners: int =
                         F.col("jaccard").alias("jaccard_estimate"))
 
 
+def artist_similarity_neighbours(spark: SparkSession, root: str, k: int = NEIGHBOURS_PER_ARTIST,
+                                 min_listeners: int = NEIGHBOUR_MIN_LISTENERS,
+                                 min_jaccard: float = NEIGHBOUR_MIN_JACCARD) -> DataFrame:
+    """"Fans also like": per artist with at least 20 listeners, up to ten other artists whose
+    listener sets have Jaccard similarity of at least 0.1, most similar first (ties to the
+    smaller artist id), with the exact similarity and shared listeners."""
+    e = enriched_listens(Layers(spark, root)).filter(
+        F.col("artist_id").isNotNull() & F.col("user_id").isNotNull())
+    sets = e.select(F.col("artist_id").alias("item"), F.col("user_id").alias("member")).distinct()
+    big = sets.groupBy("item").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_listeners)
+    pairs = similarity.similar_pairs(sets.join(big.select("item"), "item", "left_semi"), min_jaccard=min_jaccard)
+    both = pairs.select(F.col("item_a").alias("artist_id"), F.col("item_b").alias("neighbour_id"),
+                        "jaccard", "overlap").unionByName(
+        pairs.select(F.col("item_b").alias("artist_id"), F.col("item_a").alias("neighbour_id"),
+                     "jaccard", "overlap"))
+    w = Window.partitionBy("artist_id").orderBy(F.col("jaccard").desc(), F.col("neighbour_id").asc())
+    return both.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
+        "artist_id", "rank", "neighbour_id", "jaccard", F.col("overlap").alias("shared_listeners"))
+
+
 def co_listened_track_pairs(spark: SparkSession, root: str, min_support: int = MIN_PAIR_SUPPORT) -> DataFrame:
     """Track pairs played by the same listener on the same UTC day on at least three
     listener-days, with that support."""
@@ -111,3 +134,16 @@ WITH RECURSIVE l AS ({LISTENER_LINKS_SQL}),
 e AS (SELECT src, dst FROM l UNION SELECT dst, src FROM l),
 reach(a, b) AS (SELECT src, dst FROM e UNION SELECT r.a, e.dst FROM reach r JOIN e ON r.b = e.src)
 SELECT a AS user_id, min(b) AS component_id, count(DISTINCT b) AS component_size FROM reach GROUP BY a"""
+
+ARTIST_SIMILARITY_NEIGHBOURS_SQL = f"""
+WITH s AS (SELECT DISTINCT artist_id, user_id FROM ({_L._ENRICHED})
+           WHERE artist_id IS NOT NULL AND user_id IS NOT NULL),
+n AS (SELECT artist_id, count(*) AS n FROM s GROUP BY 1 HAVING count(*) >= 20),
+s2 AS (SELECT s.* FROM s JOIN n USING (artist_id)),
+p AS (SELECT x.artist_id AS a, y.artist_id AS b, count(*) AS shared
+      FROM s2 x JOIN s2 y ON x.user_id = y.user_id AND x.artist_id <> y.artist_id GROUP BY 1, 2),
+j AS (SELECT a, b, shared, shared / (na.n + nb.n - shared) AS jaccard
+      FROM p JOIN n na ON na.artist_id = a JOIN n nb ON nb.artist_id = b),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY a ORDER BY jaccard DESC, b) AS INTEGER) AS rank
+      FROM j WHERE jaccard >= 0.1)
+SELECT a AS artist_id, rank, b AS neighbour_id, jaccard, shared AS shared_listeners FROM r WHERE rank <= 10"""

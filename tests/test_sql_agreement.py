@@ -68,6 +68,7 @@ CASES = [
     (taste.listener_similarity_components, taste.LISTENER_SIMILARITY_COMPONENTS_SQL),
     (taste.artist_listener_overlap, taste.ARTIST_LISTENER_OVERLAP_SQL),
     (taste.co_listened_track_pairs, taste.CO_LISTENED_TRACK_PAIRS_SQL),
+    (taste.artist_similarity_neighbours, taste.ARTIST_SIMILARITY_NEIGHBOURS_SQL),
 ]
 
 
