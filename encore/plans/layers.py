@@ -2,7 +2,8 @@
 
 Silver steps clean and enrich one bronze table under named quality rules. Gold steps turn
 a silver change log into history (type 2) or current state (type 1). ``Layers`` wires them
-over the typed feeds of one folder so every report can ask for the table it needs.
+over one folder - typed feeds, or a stored star - so every report can ask for the table it
+needs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from encore.functions import columns as C
 from encore.operators import history, quality, star
 from encore.operators.quality import DROP, WARN, Rule, not_null
+from encore.session import apply_settings
 from encore.sources import feeds
 from encore.sources.feeds import ARTISTS, CALENDAR, LISTENERS, LISTENS, TRACKS
 
@@ -115,23 +117,46 @@ def gold_rejects(entity: str, silver_rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- wiring
 
+def _stored_star(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` holds a stored star (bronze/silver/gold folders) rather than feeds."""
+    try:
+        spark.read.parquet(f"{root.rstrip('/')}/gold/{LISTENS.name}").schema
+        return True
+    except Exception:
+        return False
+
+
 class Layers:
-    """Lazily built DataFrames of every layer over the typed feeds under ``root``."""
+    """Lazily built DataFrames of every layer under ``root``.
+
+    ``root`` is either a folder of typed feeds - every layer is then derived on the fly -
+    or the root of a star stored by a full or incremental refresh, whose bronze, silver and
+    gold tables are then read as they are, so reports do not recompute history.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = root.rstrip("/")
+        apply_settings(spark)
+        self.stored = _stored_star(spark, self.root)
 
     def feed(self, entity: str) -> DataFrame:
         return feeds.read_feed(self.spark, self.root, feeds.BY_NAME[entity])
 
     def bronze(self, entity: str) -> DataFrame:
+        if self.stored:
+            return self.spark.read.parquet(f"{self.root}/bronze/{entity}").select(
+                *feeds.BY_NAME[entity].source_columns)
         return feeds.source_rows(self.spark, self.root, feeds.BY_NAME[entity])
 
     def silver(self, entity: str) -> DataFrame:
+        if self.stored:
+            return self.spark.read.parquet(f"{self.root}/silver/{entity}").drop("source", "batch_id", "bucket")
         return silver(entity, self.bronze(entity))
 
     def gold(self, entity: str) -> DataFrame:
+        if self.stored:
+            return self.spark.read.parquet(f"{self.root}/gold/{entity}").drop("bucket")
         return gold(entity, self.silver(entity))
 
     @cached_property
@@ -163,15 +188,3 @@ class Layers:
             self.listen_history, self.track_history, self.artist_history,
             self.calendar_current, self.listener_history, mode,
         )
-
-
-def listens_with_artist(layers: Layers, with_listener: bool = False) -> DataFrame:
-    """Open listen versions with the artist of their track's open version (and optionally
-    the open listener version's country); a dimension-sized join feeds one fact join."""
-    f = layers.open("listen_history")
-    t = layers.open("track_history").select(F.col("track_id").alias("_tid"), "artist_id")
-    out = f.join(t, f["track_id"] == t["_tid"], "left").drop("_tid")
-    if with_listener:
-        u = layers.open("listener_history").select(F.col("user_id").alias("_uid"), "country")
-        out = out.join(u, out["user_id"] == u["_uid"], "left").drop("_uid")
-    return out
