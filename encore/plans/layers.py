@@ -8,6 +8,7 @@ needs.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,8 +120,11 @@ def gold_rejects(entity: str, silver_rows: DataFrame) -> DataFrame:
 
 def _stored_star(spark: SparkSession, root: str) -> bool:
     """Whether ``root`` holds a stored star (bronze/silver/gold folders) rather than feeds."""
+    path = f"{root.rstrip('/')}/gold/{LISTENS.name}"
+    if "://" not in path or path.startswith("file:"):
+        return os.path.isdir(path[len("file:"):] if path.startswith("file:") else path)
     try:
-        spark.read.parquet(f"{root.rstrip('/')}/gold/{LISTENS.name}").schema
+        spark.read.parquet(path).schema
         return True
     except Exception:
         return False
