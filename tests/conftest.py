@@ -25,9 +25,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="encore-tests-")
-    session = build_session("local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+    session = build_session("local[4]", shuffle_partitions=8, **{"spark.checkpoint.dir": scratch})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
