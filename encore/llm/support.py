@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,7 +25,8 @@ def ready(spark: SparkSession) -> None:
 def slices(batch: pa.RecordBatch, column: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Parts of a batch whose ``column`` holds about ``most`` bytes each (one row at least),
     so that what a task keeps besides a batch doesn't depend on how long its texts are."""
-    ends = batch.column(column).offsets.to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     first = 0
     while first < batch.num_rows:
         last = int(ends.searchsorted(ends[first] + most, side="right")) - 1
