@@ -1,9 +1,9 @@
 """Connected components and label propagation over edge DataFrames.
 
-Both are iterative: every round is one join and one aggregation over the edges, the loop
-stops when a round changes nothing (the driver only reads one count per round), and the
-lineage is cut every few rounds with ``checkpoint()`` into the shared checkpoint folder so
-the plan stays small and a lost executor recomputes at most a few rounds.
+Both are iterative: a round joins and aggregates the edges, the loop stops when a round
+changes nothing (the driver only reads one small row per round), and ``checkpoint()`` into the
+shared checkpoint folder cuts the lineage after each round, so the plan stays small and no
+round is computed twice.
 """
 
 from __future__ import annotations
@@ -13,39 +13,40 @@ from pyspark.sql import functions as F
 
 from encore.session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 100
-
-
-def _cut(df: DataFrame, rounds: int) -> DataFrame:
-    return df.checkpoint(eager=True) if rounds % CHECKPOINT_EVERY == 0 else df
-
-
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``edges(src, dst)`` (undirected) -> ``(node, component)``, the component being the
-    smallest node id reachable. Min-label propagation: each round a node takes the
-    smallest label among itself and its neighbours."""
+    smallest node id reachable.
+
+    Alternates two star steps: every node hands its smallest neighbour first to its larger
+    neighbours, then to its smaller ones. Paths shorten by a power each time, so few rounds
+    are needed, and the loop ends only when a round changes no edge. A loop edge keeps its
+    node as a component of one; edges with a null end are ignored.
+    """
     ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
+    given = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    alone = given.select(F.col("src").alias("node"), F.col("src").alias("component")).where("src = dst")
+    stars = given.where("src != dst").select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root")) \
         .distinct().checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    rounds = 0
-    while True:
-        rounds += 1
-        offers = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer"))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
-        updated = _cut(updated, rounds)
-        changed = updated.filter(F.col("label") != F.col("_old")).count()
-        labels = updated.select("node", "label")
-        if changed == 0 or rounds >= MAX_ROUNDS:
-            return labels.withColumnRenamed("label", "component")
+    seen = None
+    while seen != (seen := _summary(stars)):
+        both = stars.union(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        smallest = both.groupBy("node").agg(F.min("root").alias("least"))
+        large = both.where("root > node").join(smallest, "node") \
+            .select(F.col("root").alias("node"), F.least("node", "least").alias("root")).distinct()
+        smallest = large.groupBy("node").agg(F.min("root").alias("least"))
+        stars = large.join(smallest, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root")) \
+            .union(smallest.select("node", F.col("least").alias("root"))).distinct().checkpoint(eager=True)
+    roots = stars.select(F.col("root").alias("node"), F.col("root").alias("component"))
+    return stars.select("node", F.col("root").alias("component")).union(roots).union(alone) \
+        .groupBy("node").agg(F.min("component").alias("component"))
+
+
+def _summary(edges: DataFrame) -> tuple:
+    """Count and order-free hash of an edge set, equal for equal sets."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
 
 
-def propagate_labels(spark: SparkSession, weighted_edges: DataFrame, seeds: DataFrame,
-                     max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def propagate_labels(spark: SparkSession, weighted_edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Fill missing labels from neighbours until no label changes.
 
     ``weighted_edges(src, dst, weight)`` undirected; ``seeds(node, label)`` with a NULL
@@ -59,7 +60,7 @@ def propagate_labels(spark: SparkSession, weighted_edges: DataFrame, seeds: Data
         weighted_edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")).checkpoint(eager=True)
     state = seeds.select("node", "label", F.when(F.col("label").isNotNull(), F.lit(0)).alias("round"))
     rounds = 0
-    while rounds < max_rounds:
+    while True:  # a filled label stays, so this ends once no more nodes can be filled
         rounds += 1
         known = state.filter(F.col("label").isNotNull()).select(F.col("node").alias("src"), "label")
         votes = e.join(known, "src").groupBy(F.col("dst").alias("node"), "label").agg(F.sum("weight").alias("w"))
@@ -73,7 +74,7 @@ def propagate_labels(spark: SparkSession, weighted_edges: DataFrame, seeds: Data
             .alias("round"),
             (F.col("label").isNull() & F.col("offer").isNotNull()).alias("_new"),
         )
-        nxt = _cut(nxt, rounds)
+        nxt = nxt.checkpoint(eager=True)
         changed = nxt.filter("_new").count()
         state = nxt.drop("_new")
         if changed == 0:
