@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import byte_bpe
+from encore.llm import byte_bpe, near_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +25,9 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     coded = byte_bpe.encode(spark, docs, rank_file(), decoded=True)
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of every document and the smallest id that it reaches over near-duplicate links."""
+    found = near_duplicates.groups(spark, table(spark, folder, "documents"), words=4, max_bits=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
