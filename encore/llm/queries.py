@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import byte_bpe, near_duplicates
+from encore.llm import benchmark_overlap, byte_bpe, near_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash of every document and the smallest id that it reaches over near-duplicate links."""
     found = near_duplicates.groups(spark, table(spark, folder, "documents"), words=4, max_bits=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat benchmark passages, and which items they are from."""
+    docs, items = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark")
+    found = benchmark_overlap.overlaps(spark, docs, items, window=13)
+    return found.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "hit_items"), 256).alias("items_sha256"),
+                        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
