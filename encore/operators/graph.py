@@ -23,7 +23,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     node as a component of one; edges with a null end are ignored.
     """
     ensure_checkpoint_dir(spark)
-    given = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    given = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL") \
+        .checkpoint(eager=True)  # what finds the edges may cost far more than reading them twice
     alone = given.select(F.col("src").alias("node"), F.col("src").alias("component")).where("src = dst")
     stars = given.where("src != dst").select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root")) \
         .distinct().checkpoint(eager=True)
