@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import benchmark_overlap, byte_bpe, near_duplicates
+from encore.llm import benchmark_overlap, byte_bpe, near_duplicates, secret_scan
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,24 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "hit_items"), 256).alias("items_sha256"),
                         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+
+
+#: Documents, in expectation, from which the character models of the secret scan learn.
+SECRET_SAMPLE = 5_000
+
+
+def secret_ratios(spark: SparkSession, docs: DataFrame):
+    """Character models from about ``SECRET_SAMPLE`` documents, chosen by a hash of their ids."""
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count()))) < SECRET_SAMPLE)
+    return secret_scan.train(secret_scan.labelled_tokens(spark, chosen))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by rule, and where they are."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.scan(spark, docs, secret_ratios(spark, docs))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    count = "cast(size(filter(secrets, s -> s.kind = '{}')) AS bigint)"
+    return found.select("doc_id", *(F.expr(count.format(k)).alias(f"n_{k}") for k in secret_scan.KINDS[:3]),
+                        F.sha2(F.expr(listed.format("filter(secrets, s -> s.kind != 'random')")), 256).alias("base_sha256"),
+                        F.expr(listed.format("secrets")).alias("spans"))
