@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import benchmark_overlap, byte_bpe, near_duplicates, secret_scan
+from encore.llm import benchmark_overlap, byte_bpe, near_duplicates, secret_scan, string_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,22 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *(F.expr(count.format(k)).alias(f"n_{k}") for k in secret_scan.KINDS[:3]),
                         F.sha2(F.expr(listed.format("filter(secrets, s -> s.kind != 'random')")), 256).alias("base_sha256"),
                         F.expr(listed.format("secrets")).alias("spans"))
+
+
+def held_out() -> Column:
+    """One document in five, by a checksum of its id: it never teaches the toxicity model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> string_toxicity.Model:
+    """A model from about ``string_toxicity.SAMPLE`` labelled documents that aren't held out."""
+    usable = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, usable.count()))) < string_toxicity.SAMPLE)
+    return string_toxicity.train(spark, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model that has seen none of the held-out ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = string_toxicity.score(spark, docs, toxicity_model(spark, docs, table(spark, folder, "labels")), out="score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
