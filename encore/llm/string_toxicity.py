@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from encore.llm.support import put, ready, slices, strings, with_fields
 
 #: Labelled documents, in expectation, from which a model learns, and landmark words.
-SAMPLE, LANDMARKS = 20_000, 128
+SAMPLE, LANDMARKS = 10_000, 128
 #: Weight of each character that a subsequence spans, and its length.
 DECAY, LENGTH = 0.7, 3
 #: Characters compared at once; longer words are read in overlapping parts of this length.
@@ -183,20 +183,22 @@ def _landmark_words(sample: DataFrame, text: str, label: str) -> list[str]:
     return [row.word for row in best.collect()]
 
 
-def _machine(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """A linear support vector machine with squared hinge loss, both classes of equal weight."""
-    side = np.where(labels > 0, 1.0, -1.0)
-    share = np.where(labels > 0, 0.5 / max(1, (labels > 0).sum()), 0.5 / max(1, (labels == 0).sum()))
-    design = np.c_[features, np.ones(len(features))]
-    weights = np.zeros(design.shape[1])
-    ridge = np.diag([1e-3] * features.shape[1] + [1e-9])
+def _machine(features: np.ndarray, labels: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, float]:
+    """A linear support vector machine with squared hinge loss over the used rows, both classes
+    of equal weight. The last feature is 1 in every row."""
+    side = np.where(labels > 0, 1, -1).astype(np.float32)
+    share = np.where(labels > 0, 0.5 / max(1, (used & (labels > 0)).sum()), 0.5 / max(1, (used & (labels == 0)).sum()))
+    weights, size = np.zeros(features.shape[1]), features.shape[1]
     for _ in range(50):  # Newton steps over the rows inside the margin
-        inside = side * (design @ weights) < 1
-        if not inside.any():
-            break
-        rows, own = design[inside], share[inside]
-        new = np.linalg.solve(rows.T * own @ rows + ridge, rows.T @ (own * side[inside]))
-        if np.allclose(new, weights, atol=1e-8):
+        inside = np.flatnonzero(used & (side * (features @ weights) < 1))
+        square, towards = np.diag([1e-3] * (size - 1) + [1e-9]), np.zeros(size)
+        for at in range(0, len(inside), 10_000):
+            part = inside[at:at + 10_000]
+            rows = features[part].astype(float)
+            square += rows.T * share[part] @ rows
+            towards += rows.T @ (share[part] * side[part])
+        new = np.linalg.solve(square, towards)
+        if np.allclose(new, weights, atol=1e-6):
             break
         weights = weights + (new - weights) * 0.7
     return weights[:-1], float(weights[-1])
@@ -218,7 +220,7 @@ def train(spark: SparkSession, labelled: DataFrame, text: str = "text", label: s
         landmarks = Landmarks(words)
         for batch in batches:
             for part in slices(batch, text):
-                rows = [r.tobytes() for r in landmarks.sentences(strings(part, text))]
+                rows = [r.astype(np.float16).tobytes() for r in landmarks.sentences(strings(part, text))]
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), part.column("label")], ["likeness", "label"])
 
     rows = sample.mapInArrow(run, "likeness binary, label int").collect() if words else sample.select("label").collect()
@@ -227,23 +229,27 @@ def train(spark: SparkSession, labelled: DataFrame, text: str = "text", label: s
     if not words:
         share = min(max(labels.mean() if len(labels) else 0.5, 0.01), 0.99)
         return Model([], np.zeros(0), 0.0, 0.0, float(np.log(share / (1 - share))))
-    none = np.zeros((1, len(words)), np.float32)  # stands for the other sentences of a document
-    parts = [np.r_[none, np.frombuffer(r.likeness, np.float32).reshape(-1, len(words))] for r in rows]
-    likeness, starts = np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
-    toxic = np.repeat(labels, [len(x) for x in parts])
+    none = np.zeros((1, len(words)), np.float16)  # stands for the other sentences of a document
+    sizes = np.array([len(r.likeness) // none.nbytes + 1 for r in rows])
+    starts = np.cumsum(sizes) - sizes
+    likeness = np.frombuffer(b"".join([x for r in rows for x in (none.tobytes(), r.likeness)]), np.float16).reshape(-1, len(words))
+    toxic = np.repeat(labels, sizes)
+    del rows
     landmarks = Landmarks(words)
     word, mark, alike = landmarks.likeness(words, 0.0)
     between = np.zeros((len(words), len(words)))
     between[word, mark] = alike
     values, vectors = np.linalg.eigh((between + between.T) / 2)
-    spread = vectors / np.sqrt(np.maximum(values, 0.05))  # the Nyström map, without directions that are noise
-    margins = likeness.sum(axis=1)
+    real = values > 0.3  # the Nyström map, without directions in which the landmarks hardly differ
+    spread = (vectors[:, real] / np.sqrt(values[real])).astype(np.float32)
+    features = np.ones((len(likeness), real.sum() + 1), np.float32)
+    for at in range(0, len(likeness), 10_000):
+        features[at:at + 10_000, :-1] = likeness[at:at + 10_000].astype(np.float32) @ spread
+    margins = likeness.sum(axis=1, dtype=np.float32)
     for _ in range(4):
-        worst = margins == np.repeat(np.maximum.reduceat(margins, starts), np.diff(np.r_[starts, len(margins)]))
-        used = (toxic == 0) | worst
-        inner, bias = _machine(likeness[used] @ spread, toxic[used])
-        weights = spread @ inner
-        margins = likeness @ weights + bias
+        worst = margins == np.repeat(np.maximum.reduceat(margins, starts), sizes)
+        inner, bias = _machine(features, toxic, (toxic == 0) | worst)
+        margins = features[:, :-1] @ inner.astype(np.float32) + bias
     margins = np.maximum.reduceat(margins, starts)
     slope, offset = 2.0, 0.0
     for _ in range(50):  # a logistic fit of labels to margins
@@ -251,7 +257,7 @@ def train(spark: SparkSession, labelled: DataFrame, text: str = "text", label: s
         step = np.c_[margins, np.ones(len(margins))]
         curve = step.T * (odds * (1 - odds) + 1e-6) @ step + np.eye(2) * 1e-2
         slope, offset = np.array([slope, offset]) - np.linalg.solve(curve, step.T @ (odds - labels) + 1e-2 * np.array([slope, offset]))
-    return Model(words, weights, bias, float(max(slope, 1e-3)), float(offset))
+    return Model(words, spread @ inner, bias, float(max(slope, 1e-3)), float(offset))
 
 
 def score(spark: SparkSession, docs: DataFrame, model: Model, text: str = "text", out: str = "toxicity") -> DataFrame:
