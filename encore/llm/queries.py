@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import benchmark_overlap, byte_bpe, near_duplicates, secret_scan, string_toxicity
+from encore.llm import benchmark_overlap, byte_bpe, chat_format, near_duplicates, secret_scan, string_toxicity, url_reputation
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = string_toxicity.score(spark, docs, toxicity_model(spark, docs, table(spark, folder, "labels")), out="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def chat_digests(spark: SparkSession, turns: DataFrame) -> DataFrame:
+    """Every conversation formatted, encoded and read back: digests of its turns and of the text under loss."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    back = chat_format.read_back(spark, chat_format.format_conversations(spark, turns, file))
+    joined = F.expr("array_join(transform(turns, t -> concat(t.role, '\\n', t.text, '\\n')), '')")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(joined, 256).alias("turns_sha256"),
+                       F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+#: What is settled before any reputation counts: (verdict, host, path).
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+             ("block", "net", "/es/"), ("block", "net", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict for every page, by rule or by its host's share of pages labelled as good."""
+    labels = table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), F.col("quality").alias("good"))
+    pages = table(spark, folder, "pages").select("page_id", "url").join(labels, "page_id", "left")
+    return url_reputation.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
