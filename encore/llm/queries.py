@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import benchmark_overlap, byte_bpe, chat_format, near_duplicates, secret_scan, string_toxicity, url_reputation
+from encore.llm import benchmark_overlap, byte_bpe, chat_format, lexicon_fingerprint, near_duplicates, secret_scan, string_toxicity, url_reputation
+from encore.session import ensure_checkpoint_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +103,20 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), F.col("quality").alias("good"))
     pages = table(spark, folder, "pages").select("page_id", "url").join(labels, "page_id", "left")
     return url_reputation.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def edited_likeness(spark: SparkSession, docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How alike the fingerprints of documents are to those of edited copies and of other documents.
+
+    ``pairs(doc_id, text, edited, next_id)``; the lexicon comes from all ``docs``.
+    """
+    ensure_checkpoint_dir(spark)
+    words = lexicon_fingerprint.lexicon(docs)
+    made = pairs.select("doc_id", "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                        F.sha2("edited", 256).alias("edited_sha256"), lexicon_fingerprint.fingerprint("text", words).alias("fingerprint"),
+                        lexicon_fingerprint.fingerprint("edited", words).alias("edited_fingerprint")).checkpoint(eager=True)
+    other = made.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    return made.join(other, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        lexicon_fingerprint.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        lexicon_fingerprint.likeness("fingerprint", "next_fingerprint").alias("near_next"))
