@@ -26,7 +26,7 @@ from encore.llm.support import put, ready, slices, strings, with_fields
 #: Contractions, words, numbers and signs with at most one space before them, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Distinct pieces that a Python worker remembers between batches, a few hundred MB at most.
+#: Distinct parts of texts that a task remembers between batches, a few hundred MB at most.
 REMEMBERED = 500_000
 
 #: Pieces of more bytes than this are merged with a heap: each contraction below copies the piece.
@@ -93,6 +93,12 @@ class Codec:
         self.db.sql(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
+    def forget(self) -> None:
+        """Free what a task has remembered: its worker may run other operators next."""
+        self.pieces, self.chunks, self.inside_space = {}, {}, set()
+        self.db.sql("DROP TABLE IF EXISTS symbols")
+        self.db.sql("DROP TABLE IF EXISTS coded")
+
     def merge(self, pieces: Iterable[str]) -> None:
         """Remember the ids of these pieces, as packed little-endian 32-bit numbers."""
         new = [p for p in pieces if p not in self.pieces]
@@ -210,6 +216,7 @@ def encode(spark: SparkSession, docs: DataFrame, rank_file: str, text: str = "te
                 if decoded:
                     columns["decoded"] = pa.array(own.decode(ids), pa.binary())
                 yield put(part, **columns)
+        own.forget()
 
     return docs.mapInArrow(run, with_fields(docs, **new))
 
@@ -225,5 +232,6 @@ def decode(spark: SparkSession, encoded: DataFrame, rank_file: str, ids: str = "
             for part in slices(batch, ids):
                 packed = [x or b"" for x in part.column(ids).to_pylist()]
                 yield put(part, decoded=pa.array(own.decode(packed), pa.binary()))
+        own.forget()
 
     return encoded.mapInArrow(run, with_fields(encoded, decoded=T.BinaryType()))
