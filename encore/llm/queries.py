@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import benchmark_overlap, byte_bpe, chat_format, lexicon_fingerprint, near_duplicates, secret_scan, string_toxicity, url_reputation
-from encore.session import ensure_checkpoint_dir
+from encore.llm import benchmark_overlap, byte_bpe, chat_format, lexicon_fingerprint, near_duplicates, secret_scan, string_toxicity, url_reputation, web_archives
+from encore.session import ensure_checkpoint_dir, new_run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -120,3 +120,12 @@ def edited_likeness(spark: SparkSession, docs: DataFrame, pairs: DataFrame) -> D
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         lexicon_fingerprint.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         lexicon_fingerprint.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives in the shared folder and read back, payloads by digest."""
+    written = web_archives.write_packages(spark, table(spark, folder, "pages"), new_run_dir(spark, "archives"))
+    whole = F.col("record_type") == "response"
+    return web_archives.read_packages(spark, written).select(
+        "page_id", F.when(whole, F.octet_length("payload")).otherwise(F.col("stated_bytes")).cast("long").alias("payload_bytes"),
+        F.when(whole, F.sha2("payload", 256)).otherwise(F.col("stated_digest")).alias("payload_digest"), "record_type", "refers_to")
