@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import benchmark_overlap, byte_bpe, chat_format, lexicon_fingerprint, near_duplicates, secret_scan, string_toxicity, url_reputation, web_archives
+from encore.llm import benchmark_overlap, byte_bpe, chat_format, lexicon_fingerprint, near_duplicates, secret_scan, string_toxicity, url_reputation, web_archives, window_lm
 from encore.session import ensure_checkpoint_dir, new_run_dir
 
 
@@ -129,3 +129,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archives.read_packages(spark, written).select(
         "page_id", F.when(whole, F.octet_length("payload")).otherwise(F.col("stated_bytes")).cast("long").alias("payload_bytes"),
         F.when(whole, F.sha2("payload", 256)).otherwise(F.col("stated_digest")).alias("payload_digest"), "record_type", "refers_to")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, word by word, under a network learned from the corpus itself."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = window_lm.score(spark, docs, *window_lm.fit(spark, docs))
+    return scored.select("doc_id", "n_tokens", "log_likelihood", (F.col("log_likelihood") / F.greatest("n_tokens", F.lit(1))).alias("per_token"))
