@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -27,7 +26,7 @@ from encore.llm.support import put, ready, slices, strings, with_fields
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct parts of texts that a task remembers between batches, a few hundred MB at most.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 #: Pieces of more bytes than this are merged with a heap: each contraction below copies the piece.
 LONG_PIECE = 200
@@ -74,7 +73,7 @@ class Codec:
         self.pieces: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
         self.inside_space: set[str] = set()
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         found = [(self.ranks[a], self.ranks[b], r) for t, r in self.ranks.items() for k in range(1, len(t))
                  if (a := t[:k]) in self.ranks and (b := t[k:]) in self.ranks]
         left, right, merged = np.array(found, np.int64).T
@@ -93,11 +92,11 @@ class Codec:
         self.db.sql(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
-    def forget(self) -> None:
-        """Free what a task has remembered: its worker may run other operators next."""
-        self.pieces, self.chunks, self.inside_space = {}, {}, set()
-        self.db.sql("DROP TABLE IF EXISTS symbols")
-        self.db.sql("DROP TABLE IF EXISTS coded")
+    def close(self) -> None:
+        """Give back all memory: the worker may run other operators next."""
+        self.db.close()
+        self.__dict__.clear()
+        pa.default_memory_pool().release_unused()
 
     def merge(self, pieces: Iterable[str]) -> None:
         """Remember the ids of these pieces, as packed little-endian 32-bit numbers."""
@@ -189,12 +188,6 @@ def _positions(sizes: np.ndarray) -> np.ndarray:
     return (np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
 
 
-@lru_cache(maxsize=2)
-def codec(rank_lines: bytes) -> Codec:
-    """The codec that this Python worker keeps from task to task."""
-    return Codec(rank_lines)
-
-
 def encode(spark: SparkSession, docs: DataFrame, rank_file: str, text: str = "text",
            decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` (binary, little-endian 32-bit ids) to every row of ``docs``.
@@ -208,15 +201,15 @@ def encode(spark: SparkSession, docs: DataFrame, rank_file: str, text: str = "te
     new = {"token_ids": T.BinaryType()} | ({"decoded": T.BinaryType()} if decoded else {})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(ranks)
+        own = Codec(ranks)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, 3_000_000):
                 ids = own.encode(strings(part, text))
                 columns = {"token_ids": pa.array(ids, pa.binary())}
                 if decoded:
                     columns["decoded"] = pa.array(own.decode(ids), pa.binary())
                 yield put(part, **columns)
-        own.forget()
+        own.close()
 
     return docs.mapInArrow(run, with_fields(docs, **new))
 
@@ -227,11 +220,11 @@ def decode(spark: SparkSession, encoded: DataFrame, rank_file: str, ids: str = "
     ranks = read_ranks(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(ranks)
+        own = Codec(ranks)
         for batch in batches:
-            for part in slices(batch, ids):
+            for part in slices(batch, ids, 5_000_000):
                 packed = [x or b"" for x in part.column(ids).to_pylist()]
                 yield put(part, decoded=pa.array(own.decode(packed), pa.binary()))
-        own.forget()
+        own.close()
 
     return encoded.mapInArrow(run, with_fields(encoded, decoded=T.BinaryType()))

@@ -35,6 +35,6 @@ def test_stages(spark, tmp_path, ranks):
     assert seen["secrets"][3].n_words == 1 and seen["secrets"][1].text == plain
     out = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert out.keys() == seen["secrets"].keys()
-    from encore.llm.byte_bpe import SPLIT, codec, read_ranks
-    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=codec(read_ranks(ranks)).ranks, special_tokens={})
+    from encore.llm.byte_bpe import SPLIT, Codec, read_ranks
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=Codec(read_ranks(ranks)).ranks, special_tokens={})
     assert np.frombuffer(out[1].token_ids, "<u4").tolist() == library.encode_ordinary(plain)
