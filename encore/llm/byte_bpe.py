@@ -26,7 +26,7 @@ from encore.llm.support import put, ready, slices, strings, with_fields
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct parts of texts that a task remembers between batches, a few hundred MB at most.
-REMEMBERED = 250_000
+REMEMBERED = 450_000
 
 #: Pieces of more bytes than this are merged with a heap: each contraction below copies the piece.
 LONG_PIECE = 200
