@@ -94,8 +94,8 @@ def yyyymmdd(d) -> Column:
 
 
 def key_to_date(key) -> Column:
-    """Read a yyyymmdd integer as a date; NULL when it is not a real day."""
-    return F.try_to_date(F.lpad(_col(key).cast("string"), 8, "0"), "yyyyMMdd")
+    """Read a yyyymmdd integer as a date; NULL when it has not eight digits or is not a real day."""
+    return F.when(_col(key).between(10_000_101, 99_991_231), F.try_to_date(_col(key).cast("string"), "yyyyMMdd"))
 
 
 def year_month(ts) -> Column:

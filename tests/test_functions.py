@@ -75,3 +75,9 @@ def test_rules_count_before_drop_and_null_predicate_fails(spark):
     assert rows["k_small"][3:] == (1, 3)
     report = {r.rule: (r.passed, r.failed) for r in quality.report(df, rules, "d").collect()}
     assert report == {"k_not_null": (3, 1), "v_not_null": (3, 1), "k_small": (1, 3)}
+
+
+def test_only_eight_digit_keys_are_dates(spark):
+    rows = spark.createDataFrame([(20240101,), (202401011,), (240101,), (20240230,), (None,)], "k int")
+    found = [r[0] for r in rows.select(C.key_to_date("k").cast("string")).collect()]
+    assert found == ["2024-01-01", None, None, None, None]
