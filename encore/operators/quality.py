@@ -66,11 +66,12 @@ def apply_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return df if cond is None else df.filter(cond)
 
 
-def report(df: DataFrame, rules: list[Rule], dataset: str) -> DataFrame:
-    """One row per rule: dataset, rule, action, passed, failed - in a single pass."""
+def report(df: DataFrame, rules: list[Rule], dataset: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per rule: dataset, rule, action, passed, failed - in a single pass. With ``by``,
+    one row per rule and value of these columns, which come first."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count_if(~r.passes()).alias(f"f{i}") for i, r in enumerate(rules)]
-    totals = df.agg(*aggs)
+    totals = df.groupBy(*by).agg(*aggs)
     entries = F.array(
         *[
             F.struct(
@@ -83,7 +84,7 @@ def report(df: DataFrame, rules: list[Rule], dataset: str) -> DataFrame:
             for i, r in enumerate(rules)
         ]
     )
-    return totals.select(F.inline(entries))
+    return totals.select(*by, F.inline(entries))
 
 
 def observation_rows(obs: Observation, rules: list[Rule], dataset: str) -> list[tuple]:

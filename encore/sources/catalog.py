@@ -2,7 +2,8 @@
 ``gold.<table>`` in the session catalog, so analysts can query any layer with plain SQL.
 
 Tables are external: they point at the stored Parquet folders, so registering (or
-re-registering after a refresh) copies no data. Spark resolves database and table names
+re-registering after a refresh) copies no data. They carry a property that tells them from
+tables made by others, which are never replaced. Spark resolves database and table names
 case-insensitively, so ``GOLD.Track_History`` and ``gold.track_history`` are the same table.
 """
 
@@ -35,14 +36,27 @@ def layer_tables(layout: StarLayout) -> dict[str, str]:
     return out
 
 
+# Marks the tables that this module made.
+OWN_PROPERTY = "encore.layer"
+
+
+def _drop_own(spark: SparkSession, name: str) -> None:
+    """Unregister a table made here earlier (its files stay); raise if someone else made it."""
+    if not spark.catalog.tableExists(name):
+        return
+    if OWN_PROPERTY not in {r.key for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}:
+        raise ValueError(f"{name} exists and isn't a registered layer; rename it or use another catalog")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def register_layers(spark: SparkSession, layout: StarLayout) -> list[str]:
     """(Re)point every layer table at the stored folders of ``layout``."""
     for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{layout.root}/_catalog/{layer}.db'")
     names = []
     for name, path in layer_tables(layout).items():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        _drop_own(spark, name)
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' TBLPROPERTIES ('{OWN_PROPERTY}' = 'true')")
         if _partitioned(spark, name):
             spark.sql(f"MSCK REPAIR TABLE {name}")
         names.append(name)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from encore.plans import landing_quality, layer_sql, model_tables
 from encore.sources import catalog
 from encore.streaming import refresh
@@ -22,6 +24,15 @@ def test_layer_names_resolve_case_insensitively(spark, sf001):
     assert same == counts["gold.calendar_current"]
 
 
+def test_tables_of_others_are_kept(spark):
+    folder = tempfile.mkdtemp(prefix="others-")
+    spark.sql(f"CREATE DATABASE others LOCATION '{folder}'")
+    spark.sql("CREATE TABLE others.tracks USING parquet AS SELECT 1 AS track_id")
+    with pytest.raises(ValueError, match="others.tracks"):
+        catalog._drop_own(spark, "others.tracks")
+    assert spark.table("others.tracks").count() == 1
+
+
 def test_quarantine_is_stored_and_counted(spark, sf001):
     bad = landing_quality.landing_line_quarantine(spark, sf001)
     path = f"{tempfile.mkdtemp(prefix='quarantine-')}/lines"
