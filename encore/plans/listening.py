@@ -64,6 +64,12 @@ def enriched_listens(layers: Layers, genre: bool = False, country: bool = False)
     return out
 
 
+def _with_tracks(listens: DataFrame, layers: Layers, *columns: str) -> DataFrame:
+    """Listens with columns of their track's current version; those without a track stay."""
+    t = layers.open("track_history").select(F.col("track_id").alias("_tid"), *columns)
+    return listens.join(t, listens["track_id"] == t["_tid"], "left").drop("_tid")
+
+
 def _top_k(df: DataFrame, part: str, score: str, tie: str, k: int) -> DataFrame:
     w = Window.partitionBy(part).orderBy(F.col(score).desc(), F.col(tie).asc())
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -110,8 +116,10 @@ def top_artists_by_country(spark: SparkSession, root: str, k: int = 5) -> DataFr
 
 def device_mix_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Share of listening events per device type within each listener country."""
-    wide = Layers(spark, root).wide("current")
-    counts = wide.groupBy("country", "device_type").agg(_count().alias("listens"))
+    layers = Layers(spark, root)
+    f = open_listens(layers)
+    u = layers.open("listener_history").select(F.col("user_id").alias("_uid"), "country")
+    counts = f.join(u, f["user_id"] == u["_uid"], "left").groupBy("country", "device_type").agg(_count().alias("listens"))
     total = F.sum("listens").over(Window.partitionBy("country"))
     return counts.withColumn("share", F.col("listens") / total)
 
@@ -155,9 +163,10 @@ def artist_monthly_listeners(spark: SparkSession, root: str) -> DataFrame:
 
 def track_completion_rates(spark: SparkSession, root: str) -> DataFrame:
     """Mean ratio of listened seconds to track length, per track."""
-    wide = Layers(spark, root).wide("current").filter(
+    layers = Layers(spark, root)
+    timed = _with_tracks(open_listens(layers), layers, "duration_sec").filter(
         F.col("track_id").isNotNull() & F.col("listen_duration").isNotNull() & (F.col("duration_sec") > 0))
-    return wide.groupBy("track_id").agg(
+    return timed.groupBy("track_id").agg(
         _count().alias("listens"),
         F.avg(F.col("listen_duration").cast("double") / F.col("duration_sec")).alias("mean_ratio"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from encore.plans import audits, listeners, listening, model_tables
@@ -29,3 +31,9 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
     plan = _plan(listening.track_skip_rates(spark, sf001))
     assert "PushedFilters: [IsNotNull(stream_id), IsNotNull(stream_timestamp)]" in plan
     assert "file_name" not in plan and "arrived_at" not in plan
+
+
+@pytest.mark.parametrize("report", [listening.device_mix_by_country, listening.track_completion_rates])
+def test_reports_join_only_the_dimension_they_use(spark, sf001, report):
+    plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bJoin (?:LeftOuter|Inner)", plan)) == 1
