@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.llm.distinct_texts import distinct_texts
 from encore.llm.support import put, ready, slices, strings, with_fields
 
 #: Labelled documents, in expectation, from which a model learns, and landmark words.
@@ -31,6 +32,8 @@ DECAY, LENGTH = 0.7, 3
 WIDTH = 24
 #: Words less alike than this to every landmark say nothing.
 NEAR = 0.35
+#: Landmark words more alike than this say much the same.
+CLOSE = 0.7
 #: Words without any likeness that a Python worker remembers.
 REMEMBERED = 500_000
 
@@ -170,17 +173,44 @@ class Model:
 
 
 def _landmark_words(sample: DataFrame, text: str, label: str) -> list[str]:
-    """Words that mark toxic documents most, by how much and in how many."""
+    """Words that mark toxic documents most, by how much and in how many distinct ones. Words
+    close to a better one only get the places that others leave."""
+    bad, good = (distinct_texts(sample.where(F.col(label) == k), text).withColumn(label, F.lit(k)) for k in (1, 0))
+    sample = bad.union(good).persist()
     tokens = F.array_distinct(F.transform(F.split(F.lower(text), r"\s+"), lambda t: F.regexp_replace(t, r"^\p{Punct}+|\p{Punct}+$", "")))
     totals = sample.agg(F.count_if(F.col(label) == 1).alias("bad"), F.count_if(F.col(label) == 0).alias("good")).first()
     if not totals.bad or not totals.good:
+        sample.unpersist()
         return []
     counted = sample.select(F.col(label).alias("label"), F.explode(tokens).alias("word")).groupBy("word") \
         .agg(F.count_if(F.expr("label = 1")).alias("bad"), F.count_if(F.expr("label = 0")).alias("good"))
     weight = F.log((F.col("bad") + 0.5) / totals.bad) - F.log((F.col("good") + 0.5) / totals.good)
     best = counted.where(f"length(word) BETWEEN {LENGTH} AND {WIDTH} AND bad > 3").where(weight * F.sqrt("bad") > 7) \
-        .orderBy((weight * F.sqrt("bad")).desc(), "word").limit(LANDMARKS)
-    return [row.word for row in best.collect()]
+        .orderBy((weight * F.sqrt("bad")).desc(), "word")
+    words = [row.word for row in best.collect()]
+    sample.unpersist()
+    return _apart(words)[:LANDMARKS]
+
+
+def _apart(words: list[str]) -> list[str]:
+    """Best words first: those unlike all before them, then the others; no more than fill the landmarks."""
+    chosen, close = [], []
+    for at in range(0, len(words), LANDMARKS):
+        part = words[at:at + LANDMARKS]
+        known = Landmarks(chosen + part)
+        near = {}
+        for word, mark, _ in zip(*known.likeness(part, CLOSE)):
+            near.setdefault(int(word), set()).add(known.words[mark])
+        taken = set(chosen)
+        for i, word in enumerate(part):
+            if taken.isdisjoint(near.get(i, ())):
+                chosen.append(word)
+                taken.add(word)
+            else:
+                close.append(word)
+        if len(chosen) >= LANDMARKS:
+            break
+    return chosen + close
 
 
 def _machine(features: np.ndarray, labels: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, float]:

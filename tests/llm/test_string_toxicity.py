@@ -60,3 +60,17 @@ def test_without_labels(spark):
     rows = spark.createDataFrame([("some text", None)], "text string, toxic int")
     model = st.train(spark, rows)
     assert st.score(spark, rows, model).first().toxicity == pytest.approx(0.5)
+
+
+def test_copies_and_variants_leave_room_for_insults(spark):
+    draw = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(draw.choices(letters, k=7)) for _ in range(3000)]
+    clean = [(" ".join(draw.choices(words, k=40)), 0) for _ in range(300)]
+    toxic = [(" ".join([*draw.choices(words, k=40), draw.choice(INSULTS)]), 1) for _ in range(120)]
+    copied = [(" ".join(words[:400]), 1)] * 150
+    assert set(INSULTS) <= set(st._landmark_words(spark.createDataFrame(clean + toxic + copied, "text string, toxic int"), "text", "toxic"))
+    variants = ["worthless" + a + b for a in letters[:12] for b in letters[:12]]
+    varied = [(" ".join(draw.sample(variants, 100) + draw.choices(words, k=40)), 1) for _ in range(60)]
+    found = st._landmark_words(spark.createDataFrame(clean + toxic + varied, "text string, toxic int"), "text", "toxic")
+    assert {"idiot", "pathetic", "loser"} <= set(found) and len(found) == st.LANDMARKS  # variants stand for the fourth
