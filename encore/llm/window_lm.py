@@ -20,20 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.llm.support import put, ready, slices, strings, with_fields
+from encore.session import ensure_checkpoint_dir
 
 #: Classes for single words and for endings; class 0 stands outside of a document.
 OWN, ENDINGS = 63, 64
 CLASSES = 1 + OWN + ENDINGS
 #: Words on either side, and units of the network.
 REACH, UNITS = 2, 24
-#: Words below this share of the corpus are spelled out: at most 1 / RARE words are kept.
+#: Words below this share of the corpus are looked up in the table of all counts; tasks know the others.
 RARE = 1e-5
-#: Log-probability of each further character of a word that is spelled out.
+#: Log-probability of each character of a word that the corpus doesn't have, and is spelled out.
 LETTER = float(np.log(1 / 30))
 
 
 def count_words(spark: SparkSession, docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(word, n)`` over all documents; tasks count before they shuffle."""
+    """``(word, ending, n)`` over all documents; tasks count before they shuffle."""
     ready(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,9 +43,10 @@ def count_words(spark: SparkSession, docs: DataFrame, text: str = "text") -> Dat
                 seen: Counter = Counter()
                 for own in strings(part, text):
                     seen.update(own.lower().split())
-                yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array([Reader.ending(w) for w in seen], pa.int32()),
+                                                  pa.array(list(seen.values()), pa.int64())], ["word", "ending", "n"])
 
-    return docs.select(text).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(text).mapInArrow(run, "word string, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -91,25 +93,37 @@ class Network:
 
 
 class Reader:
-    """Turns texts into classes, windows and the share of each word in its class."""
+    """Turns texts into classes, windows and the share of each word in its class.
 
-    def __init__(self, counts: dict[str, int], total: int):
+    ``counts`` has the frequent words, ``endings`` the words of each ending over the whole corpus,
+    and ``counted`` is the table of all words, for those that aren't in ``counts``.
+    """
+
+    def __init__(self, counts: dict[str, int], endings: dict[int, int], counted: DataFrame):
+        self.counted = counted
         common = sorted(counts, key=lambda w: (-counts[w], w))
         self.classes = {w: 1 + i if i < OWN else self.ending(w) for i, w in enumerate(common)}
-        sums = np.full(CLASSES, 1.0)  # what isn't in counts is shared among the classes of endings
-        for word, own in self.classes.items():
-            sums[own] += counts[word]
-        rest = max(total - sum(counts.values()), 0) / ENDINGS + 1
-        sums[1 + OWN:] += rest
+        sums = np.ones(CLASSES)  # one more for words that the corpus doesn't have
+        for ending, n in endings.items():
+            sums[ending] += n
+        for word in common[:OWN]:
+            sums[self.classes[word]] += counts[word]
+            sums[self.ending(word)] -= counts[word]
         self.shares = {w: float(np.log(counts[w] / sums[c])) for w, c in self.classes.items()}
-        self.unknown = np.log(rest / sums)
+        self.once = -np.log(sums)
+
+    def __getstate__(self) -> dict:
+        return vars(self) | {"counted": None}  # tasks can't hold a table
 
     @staticmethod
     def ending(word: str) -> int:
         return 1 + OWN + zlib.crc32(word.strip(".,;:!?\"'")[-2:].encode()) % ENDINGS
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Classes of all words, those around each, log shares in the class, and words of each text."""
+        """Classes of all words, those around each, log shares in the class, and words of each text.
+
+        A word that isn't frequent has the share of one that occurs once.
+        """
         sizes, classes, shares = [], [0] * REACH, []
         for text in texts:
             words = text.lower().split()
@@ -117,7 +131,7 @@ class Reader:
                 own = self.classes.get(word)
                 if own is None:
                     own = self.ending(word)
-                    shares.append(self.unknown[own] + LETTER * len(word))
+                    shares.append(self.once[own])
                 else:
                     shares.append(self.shares[word])
                 classes.append(own)
@@ -157,26 +171,55 @@ def train(spark: SparkSession, docs: DataFrame, reader: Reader, text: str = "tex
 def fit(spark: SparkSession, docs: DataFrame, text: str = "text", id_column: str = "doc_id", one_in: int = 20) -> tuple[Reader, Network]:
     """Word counts over all documents, and a network from one document in ``one_in``, chosen by a
     hash of its id: what is learned from grows with the corpus."""
-    counted = count_words(spark, docs, text).persist()
-    total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    reader = Reader({r.word: r.n for r in counted.where(F.col("n") >= max(1.0, RARE * total)).collect()}, total)
-    counted.unpersist()
+    ensure_checkpoint_dir(spark)
+    counted = count_words(spark, docs, text).checkpoint(eager=True)
+    endings = {r.ending: r.n for r in counted.groupBy("ending").agg(F.sum("n").alias("n")).collect()}
+    frequent = counted.where(F.col("n") >= max(1.0, RARE * sum(endings.values())))
+    reader = Reader({r.word: r.n for r in frequent.collect()}, endings, counted)
     return reader, train(spark, docs.where(F.pmod(F.xxhash64(id_column), F.lit(one_in)) == 0), reader, text)
 
 
+def _rare_words(docs: DataFrame, reader: Reader, text: str) -> DataFrame:
+    """``(_row_key, _rare)``: for each row with words that aren't frequent, the mean of what their
+    counts add to their log shares. As a mean, it is the same for equal rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text, 4_000_000):
+                keys, words, times = [], [], []
+                for key, own in zip(part.column("_row_key").to_pylist(), strings(part, text)):
+                    seen = Counter(w for w in own.lower().split() if w not in reader.classes)
+                    keys += [key] * len(seen)
+                    words += seen.keys()
+                    times += seen.values()
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(words, pa.string()), pa.array(times, pa.int32())], ["_row_key", "word", "times"])
+
+    found = docs.select("_row_key", text).mapInArrow(run, "_row_key long, word string, times int")
+    adds = F.coalesce(F.log("n"), F.length("word") * F.lit(LETTER))
+    return found.join(reader.counted.select("word", "n"), "word", "left").groupBy("_row_key") \
+        .agg((F.sum(F.col("times") * adds) / F.sum("times")).alias("_rare"))
+
+
 def score(spark: SparkSession, docs: DataFrame, reader: Reader, network: Network, text: str = "text") -> DataFrame:
     """Add ``n_tokens`` and ``log_likelihood``, the summed log-probability of a document's words.
 
     A null or empty text has no words and log-likelihood 0. Columns of these names are replaced.
     """
     ready(spark)
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    keyed = docs.withColumn("_row_key", F.xxhash64(*hashed))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text, 4_000_000):
-                classes, around, shares, sizes = reader.read(strings(part, text))
+                texts = strings(part, text)
+                classes, around, shares, sizes = reader.read(texts)
                 ends = np.r_[0, np.cumsum(network.log_odds(around, classes) + shares, dtype=np.float64)]
                 stops = np.cumsum(sizes)
-                yield put(part, n_tokens=pa.array(sizes, pa.int64()), log_likelihood=pa.array(ends[stops] - ends[stops - sizes]))
-
-    return docs.mapInArrow(run, with_fields(docs, n_tokens=T.LongType(), log_likelihood=T.DoubleType()))
+                rare = [sum(w not in reader.classes for w in own.lower().split()) for own in texts]
+                yield put(part, _n_rare=pa.array(rare, pa.int64()), n_tokens=pa.array(sizes, pa.int64()), log_likelihood=pa.array(ends[stops] - ends[stops - sizes]))
+
+    kinds = {"n_tokens": T.LongType(), "log_likelihood": T.DoubleType()}
+    scored = keyed.mapInArrow(run, with_fields(keyed, _n_rare=T.LongType(), **kinds))
+    whole = F.col("log_likelihood") + F.col("_n_rare") * F.coalesce("_rare", F.lit(0.0))
+    return scored.join(_rare_words(keyed, reader, text), "_row_key", "left").withColumn("log_likelihood", whole) \
+        .select(*(f"`{name}`" for name in with_fields(docs, **kinds).names))

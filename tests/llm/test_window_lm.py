@@ -36,3 +36,13 @@ def test_word_order_matters(spark):
         total += scores[classes[i]] - np.log(np.exp(scores).sum()) + reader.shares[word]
     assert abs(total - found[0].log_likelihood) < 0.01
     assert lm.score(spark, docs.limit(0), *lm.fit(spark, docs.limit(0))).count() == 0
+
+
+def test_rare_words_keep_their_counts(spark):
+    texts = ["the " * 30_000] * 10 + ["rarely", "so rarely"]
+    reader, network = lm.fit(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), one_in=1)
+    rows = [(0, "rarely"), (1, "barely"), (2, "rarely rarely barely"), (2, "rarely rarely barely"), (3, "barely barely barely")]
+    scored = lm.score(spark, spark.createDataFrame(rows, "doc_id long, text string"), reader, network).collect()
+    found = {r.doc_id: r.log_likelihood for r in scored}
+    known = np.log(2) - 6 * lm.LETTER  # seen twice, against six letters
+    assert len(scored) == 5 and abs(found[0] - found[1] - known) < 1e-3 and abs(found[2] - found[3] - 2 * known) < 1e-3
