@@ -168,9 +168,9 @@ def train(spark: SparkSession, docs: DataFrame, reader: Reader, text: str = "tex
     return network
 
 
-def fit(spark: SparkSession, docs: DataFrame, text: str = "text", id_column: str = "doc_id", one_in: int = 20) -> tuple[Reader, Network]:
-    """Word counts over all documents, and a network from one document in ``one_in``, chosen by a
-    hash of its id: what is learned from grows with the corpus."""
+def fit(spark: SparkSession, docs: DataFrame, text: str = "text", id_column: str = "doc_id", one_in: int = 1) -> tuple[Reader, Network]:
+    """Word counts and a network from all documents. With a larger ``one_in`` the network learns
+    from one document in so many, chosen by a hash of its id."""
     ensure_checkpoint_dir(spark)
     counted = count_words(spark, docs, text).checkpoint(eager=True)
     endings = {r.ending: r.n for r in counted.groupBy("ending").agg(F.sum("n").alias("n")).collect()}

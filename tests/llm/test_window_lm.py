@@ -46,3 +46,9 @@ def test_rare_words_keep_their_counts(spark):
     found = {r.doc_id: r.log_likelihood for r in scored}
     known = np.log(2) - 6 * lm.LETTER  # seen twice, against six letters
     assert len(scored) == 5 and abs(found[0] - found[1] - known) < 1e-3 and abs(found[2] - found[3] - 2 * known) < 1e-3
+
+
+def test_network_learns_from_every_document(spark):
+    for i in range(3):
+        _, network = lm.fit(spark, spark.createDataFrame([(i, "the cat sees the dog")], "doc_id long, text string"))
+        assert network.outside.any()
