@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import benchmark_overlap, byte_bpe, chat_format, lexicon_fingerprint, near_duplicates, secret_scan, string_toxicity, url_reputation, web_archives, window_lm
+from encore.llm import benchmark_overlap, byte_bpe, chat_format, lexicon_fingerprint, merkle_manifest, near_duplicates, periodic_runs, piece_bpe, secret_scan, string_toxicity, url_reputation, web_archives, window_lm
 from encore.session import ensure_checkpoint_dir, new_run_dir
 
 
@@ -136,3 +136,39 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = window_lm.score(spark, docs, *window_lm.fit(spark, docs))
     return scored.select("doc_id", "n_tokens", "log_likelihood", (F.col("log_likelihood") / F.greatest("n_tokens", F.lit(1))).alias("per_token"))
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count, digest of the ids and digest of the decoded text of every document, by a SentencePiece model."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    coded = piece_bpe.encode(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), decoded=True)
+    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def run_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Runs of repeating words in every document: their number, the one that repeats most often, and
+    digests of all runs and of the text without repetitions."""
+    found = periodic_runs.collapse(spark, docs.select("doc_id", "text"))
+    more = "r.length * best.period > best.length * r.period"
+    most = F.expr(f"aggregate(runs, runs[0], (best, r) -> if({more}, r, best))")  # an empty array has no runs[0]: null
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("most", F.when(F.size("runs") > 0, most)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def manifest_checks(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every document's place in a Merkle tree by source, and whether ``received``, the text as it
+    came back from elsewhere, still leads to the root."""
+    def hashed(text: str) -> Column:
+        return merkle_manifest.leaf(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)))
+
+    leaves = docs.select("doc_id", "source", hashed("text").alias("leaf"), hashed("received").alias("received_leaf"))
+    path = F.col("path")
+    return merkle_manifest.manifest(leaves, "source", "doc_id", "leaf", ["doc_id", "leaf", "received_leaf"]) \
+        .withColumn("folded_root", merkle_manifest.folded(F.col("received_leaf"), path)) \
+        .select("doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(path).alias("proof_sha256"),
+                "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
