@@ -10,6 +10,7 @@ steps back and marks the place as failed, so that no place fails twice.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,8 @@ from encore.llm.support import put, ready, slices, strings, with_fields
 
 #: How models write a space.
 SPACE = "▁"
-#: Distinct words, and pairs of pieces, that a task remembers, some 100 MB at most.
+SPACED_WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+#: Distinct words that a task remembers between batches, some 100 MB at most.
 REMEMBERED = 400_000
 #: The score of two neighbours that no piece joins.
 NO_PIECE = float("-inf")
@@ -69,20 +71,29 @@ class Codec:
             self.bytes[i] = piece.replace(SPACE, " ").encode()
         for value, i in enumerate(pieces.byte_ids):
             self.bytes[i] = bytes([value])
-        # Words are encoded apart where no piece reaches from a character into the space behind it.
-        reaching = any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
-        self.words = re.compile(r"(?s).+" if reaching else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+        self.whole = any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
         self.longest = ahocorasick.Automaton()
         self.shorter: dict[str, str] = {}
         for piece in self.scores:
             if self.merge(piece) == [piece]:  # merging never makes the others
-                self.longest.add_word(piece, piece)
+                self.longest.add_word(piece, (len(piece) - 1, piece))
         for piece in self.longest:
             ends = range(len(piece) - 1, 0, -1)
             self.shorter[piece] = next((piece[:k] for k in ends if k == 1 or piece[:k] in self.longest), "")
         self.longest.make_automaton()
         self.known: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[str, dict[str, bool]] = defaultdict(dict)
+
+    def words(self, text: str) -> list[str]:
+        """Parts of a normalised text that no piece joins: words with the spaces before them.
+
+        Where pieces reach from a character into the space behind it, a text has one part.
+        """
+        if self.whole:
+            return [text] if text else []
+        if text.startswith(SPACE) and SPACE * 2 not in text:
+            return [SPACE + word for word in text.split(SPACE)[1:]]
+        return SPACED_WORDS(text)
 
     def merge(self, text: str) -> list[str]:
         """Merge the pair with the best score, the leftmost of equals, until none is a piece."""
@@ -100,38 +111,42 @@ class Codec:
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both gives these two pieces again."""
-        pair = left, right
-        if pair not in self.apart:
-            self.apart[pair] = self.merge(left + right) == [left, right]
-        return self.apart[pair]
+        fits = self.apart[left][right] = not left or self.merge(left + right) == [left, right]
+        return fits
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word; a character outside the vocabulary is a piece of its own."""
-        longest = list(word)
-        for last, piece in self.longest.iter(word):
-            longest[last - len(piece) + 1] = piece  # longer ones come later
-        failed = bytearray(len(word) + 1)
-        found: list[str] = []
-        at, piece = 0, longest[0]
+        longest, shorter, apart = list(word), self.shorter, self.apart
+        for last, (before_last, piece) in self.longest.iter(word):
+            longest[last - before_last] = piece  # longer ones come later
+        end = len(word)
+        failed = bytearray(end + 1)
+        found, at, left, piece = [], 0, "", longest[0]
+        known = apart[left]
         while True:
             after = at + len(piece)
-            if not failed[after] and (not found or self.stay_apart(found[-1], piece)):
-                found.append(piece)
-                if after == len(word):
-                    return found
-                at, piece = after, longest[after]
-                continue
-            piece = self.shorter.get(piece, "")
+            if not failed[after]:
+                fits = known.get(piece)
+                if fits or fits is None and self.stay_apart(left, piece):
+                    found.append(piece)
+                    if after == end:
+                        return found
+                    at, left, piece = after, piece, longest[after]
+                    known = apart[left]
+                    continue
+            piece = shorter.get(piece)
             while not piece:  # nothing fits here: give up the piece before
                 failed[at] = 1
                 piece = found.pop()
                 at -= len(piece)
-                piece = self.shorter.get(piece, "")
+                left = found[-1] if found else ""
+                known = apart[left]
+                piece = shorter.get(piece)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian 32-bit ids of each text, with the end id."""
-        if len(self.known) > REMEMBERED or len(self.apart) > REMEMBERED:
-            self.known, self.apart = {}, {}
+        if len(self.known) > REMEMBERED:
+            self.known, self.apart = {}, defaultdict(dict)
         end = np.array([self.end], "<i4").tobytes()
         known, packed, out = self.known, self.packed, []
         for text in texts:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -33,10 +34,10 @@ def test_search_steps_back():
     """Made-up pieces whose longest match at the start leads nowhere."""
     scores = {"a": -9.0, "b": -9.0, "c": -9.0, "ab": -2.0, "bc": -1.0}
     own = object.__new__(piece_bpe.Codec)
-    own.scores, own.apart = scores, {}
+    own.scores, own.apart = scores, defaultdict(dict)
     own.longest = piece_bpe.ahocorasick.Automaton()
     for piece in scores:
-        own.longest.add_word(piece, piece)
+        own.longest.add_word(piece, (len(piece) - 1, piece))
     own.longest.make_automaton()
     own.shorter = {"ab": "a", "bc": "b"}
     assert own.split("abc") == own.merge("abc") == ["a", "bc"]
