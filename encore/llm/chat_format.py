@@ -1,7 +1,8 @@
 """Chat formatting with a loss mask that is aligned to token offsets.
 
 A conversation is rendered once and encoded once. The spans of its assistant texts and the
-spans of its tokens are both sorted, so binary search finds the tokens that carry loss. Control
+spans of its tokens are both sorted, so binary search finds the tokens that carry loss. Markers of
+turns are tokens of their own, added to the tokenizer's, so no token reaches from one into a text. Control
 strings inside texts get a backslash after their first character, or one more if they have some
 already, so that no text can open or close a turn and every text can be read back.
 """
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, processors
+from tokenizers import AddedToken, Tokenizer, processors
 
 from encore.llm.support import ready, slices
 
@@ -55,13 +56,13 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def masked(offsets: np.ndarray, spans: list[tuple[int, int]]) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """Which tokens meet the spans, and the parts of the text under those tokens within the spans."""
+    """Which tokens meet the spans, and the parts of the text under those tokens."""
     mask, parts = np.zeros(len(offsets), bool), []
     for start, end in spans:
         first, last = np.searchsorted(offsets[:, 1], start, side="right"), np.searchsorted(offsets[:, 0], end, side="left")
         mask[first:last] = True
         if first < last:
-            parts.append((max(start, int(offsets[first, 0])), min(end, int(offsets[last - 1, 1]))))
+            parts.append((int(offsets[first, 0]), int(offsets[last - 1, 1])))
     return mask, parts
 
 
@@ -69,6 +70,7 @@ def masked(offsets: np.ndarray, spans: list[tuple[int, int]]) -> tuple[np.ndarra
 def _tokenizer(definition: str) -> Tokenizer:
     own = Tokenizer.from_str(definition)
     own.encode_special_tokens = True
+    own.add_tokens([AddedToken(marker, normalized=False) for marker in (TURN, TEXT, END)])
     own.post_processor = processors.ByteLevel(trim_offsets=False)
     return own
 
@@ -76,7 +78,8 @@ def _tokenizer(definition: str) -> Tokenizer:
 def format_conversations(spark: SparkSession, turns: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row for each ``conv_id`` of ``turns(conv_id, turn, role, text)``.
 
-    Returns ``formatted``, ``token_ids``, ``loss_mask`` (1 for tokens of assistant texts) and
+    The markers of turns get the three ids after those of ``tokenizer_file``; a model that learns
+    from the result needs room for them. Returns ``formatted``, ``token_ids``, ``loss_mask`` (1 for tokens of assistant texts) and
     ``loss_spans`` (start and end of the text under the mask, in code points). Turns follow
     each other by number, then by role and text; repeated rows stay. Null roles and texts are
     empty. A conversation is one row of the result, so its turns come together in one task.

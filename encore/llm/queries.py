@@ -99,8 +99,9 @@ URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow",
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict for every page, by rule or by its host's share of pages labelled as good."""
-    labels = table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), F.col("quality").alias("good"))
+    """A verdict for every page, by rule or by its host's share of pages labelled as good. A page with
+    several labels is good only if all of them say so."""
+    labels = table(spark, folder, "labels").groupBy(F.col("doc_id").alias("page_id")).agg(F.min("quality").alias("good"))
     pages = table(spark, folder, "pages").select("page_id", "url").join(labels, "page_id", "left")
     return url_reputation.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
@@ -108,15 +109,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def edited_likeness(spark: SparkSession, docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """How alike the fingerprints of documents are to those of edited copies and of other documents.
 
-    ``pairs(doc_id, text, edited, next_id)``; the lexicon comes from all ``docs``.
+    ``pairs(doc_id, text, edited, next_id)``; the lexicon comes from all ``docs``. Every row of
+    ``pairs`` stays one row. Where several have the next id, the smallest fingerprint counts.
     """
     ensure_checkpoint_dir(spark)
     words = lexicon_fingerprint.lexicon(docs)
     made = pairs.select("doc_id", "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
                         F.sha2("edited", 256).alias("edited_sha256"), lexicon_fingerprint.fingerprint("text", words).alias("fingerprint"),
                         lexicon_fingerprint.fingerprint("edited", words).alias("edited_fingerprint")).checkpoint(eager=True)
-    other = made.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return made.join(other, "next_id").select(
+    other = made.groupBy(F.col("doc_id").alias("other_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
+    return made.join(other, F.col("next_id").eqNullSafe(F.col("other_id")), "left").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         lexicon_fingerprint.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         lexicon_fingerprint.likeness("fingerprint", "next_fingerprint").alias("near_next"))

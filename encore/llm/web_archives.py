@@ -31,11 +31,12 @@ LEAST_SHARED = 100
 READ_BYTES = 16_000_000
 
 
-def _record(page_id: int, url: str, html: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str, html: bytes, digest: str, refers_to: int | None) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}\r\n\r\n".encode()
     block = http + (html if refers_to is None else b"")
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
-            f"WARC-Target-URI: {quote(url, safe='%/:=&?~#+!$,;@()*[]' + chr(39)) or f'urn:page:{page_id}'}", f"WARC-Payload-Digest: sha256:{digest}"]
+    own_id = f"urn:page:{'' if page_id is None else page_id}"
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{own_id}>",
+            f"WARC-Target-URI: {quote(url, safe='%/:=&?~#+!$,;@()*[]' + chr(39)) or own_id}", f"WARC-Payload-Digest: sha256:{digest}"]
     if refers_to is not None:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"]
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
@@ -46,7 +47,8 @@ def write_packages(spark: SparkSession, pages: DataFrame, folder: str) -> DataFr
     """Write ``pages(page_id, url, html)`` into packages in ``folder``; returns ``(path, bytes)`` of each.
 
     Of pages with equal payloads of ``LEAST_SHARED`` bytes or more, the smallest id is a
-    response and the others revisit it. Null texts are empty. A task that runs again writes
+    response and the others revisit it. Null texts are empty, pages without an id stay without
+    one, and pages that repeat an id are records of their own. A task that runs again writes
     another file, and only files of finished tasks are listed.
     """
     ready(spark)
@@ -117,7 +119,7 @@ def parse(record: bytes) -> dict:
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, body = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name].rpartition(":")[2].rstrip(">")) if name in fields else None
+    number = lambda name: int(own) if (own := fields.get(name, "").rpartition(":")[2].rstrip(">")) else None
     size = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
     return {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
             "refers_to": number("WARC-Refers-To"), "stated_digest": fields["WARC-Payload-Digest"].rpartition(":")[2], "stated_bytes": size,

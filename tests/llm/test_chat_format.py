@@ -27,5 +27,9 @@ def test_conversations_come_back(spark):
     for conv, own in wanted.items():
         assert [tuple(t) for t in back[conv].turns] == [(r, t) for _, r, t in own]
         assert back[conv].loss_text == "".join(t for _, r, t in own if r == "assistant")
-    assert all(len(r.token_ids) == len(r.loss_mask) for r in made.collect())
+    for r in made.collect():
+        assert len(r.token_ids) == len(r.loss_mask)
+        own = cf._tokenizer(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read())
+        under = own.decode([i for i, on in zip(r.token_ids, r.loss_mask) if on])
+        assert cf.unescape(under) == "".join(t for _, role, t in wanted[r.conv_id] if role == "assistant")
     assert cf.format_conversations(spark, frame.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0

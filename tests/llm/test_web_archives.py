@@ -24,6 +24,10 @@ def test_pages_come_back(spark, tmp_path):
         assert (row.record_type, row.refers_to) == (("revisit", 3) if revisit else ("response", None))
         assert (row.stated_bytes, row.stated_digest) == (len(raw), hashlib.sha256(raw).hexdigest())
         assert revisit or bytes(row.payload) == raw
+    loose = spark.createDataFrame([(None, "u", long), (None, None, "a"), (2, "u", long), (2, "u", long)], frame.schema)
+    found = wa.read_packages(spark, wa.write_packages(spark, loose, str(tmp_path / "loose"))).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0) for r in found) == [
+        (0, "response", 0), (0, "revisit", 2), (2, "response", 0), (2, "response", 0)]
     none = wa.write_packages(spark, frame.limit(0), str(tmp_path / "none"))
     assert wa.read_packages(spark, none).count() == 0
 
