@@ -7,11 +7,8 @@
 * ``as_of``   - open fact versions to the dimension versions valid at the fact's event
                 time (its ``valid_from``): historical context, one row per fact key.
 
-Join strategy: the calendar has one row per day, a size fixed by the calendar's range; it
-is broadcast after a cheap check that it really holds at most ``CALENDAR_MAX_ROWS`` rows
-(a ``limit`` + ``count``), and joined normally otherwise. The other dimensions grow with the
-data, so no broadcast is forced: Spark broadcasts them only when their measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` (statically from table statistics, or at runtime
+Join strategy: no broadcast is forced. Spark broadcasts a dimension, such as the calendar with its
+one row a day, only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (statically from table statistics, or at runtime
 under adaptive execution), and otherwise sort-merge joins them with adaptive skew
 splitting of the fact side (one track holds a tenth of all listens).
 
@@ -55,19 +52,8 @@ def _artist_side(artists: DataFrame, with_validity: bool = False) -> DataFrame:
     return artists.select(*cols)
 
 
-# One row per calendar day: a century of days, far more than any calendar feed holds.
-CALENDAR_MAX_ROWS = 36_600
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _calendar_side(calendar: DataFrame) -> DataFrame:
-    return bounded_broadcast(calendar.select(F.col("date_key").alias("_c_key"), "date"), CALENDAR_MAX_ROWS)
+    return calendar.select(F.col("date_key").alias("_c_key"), "date")
 
 
 def _listener_side(listeners: DataFrame, with_validity: bool = False) -> DataFrame:

@@ -31,6 +31,6 @@ UNION ALL SELECT 'gold.listen_wide', count(*) FROM gold.listen_wide
 
 def layer_sql_queries(spark: SparkSession, root: str, text: str = TABLE_ROWS_SQL) -> DataFrame:
     """Build the star from the feeds under ``root``, register its layers and run ``text``."""
-    layout = refresh.full_refresh(spark, root, new_run_dir(spark, "layers"))
-    catalog.register_layers(spark, layout)
+    stored = refresh.full_refresh(spark, root, new_run_dir(spark, "layers"))
+    catalog.register_layers(spark, stored)
     return catalog.layer_sql(spark, text)

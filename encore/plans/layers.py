@@ -8,7 +8,6 @@ needs.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from encore.functions import columns as C
 from encore.operators import history, quality, star
 from encore.operators.quality import DROP, WARN, Rule, not_null
 from encore.session import apply_settings
-from encore.sources import feeds
+from encore.sources import feeds, published
 from encore.sources.feeds import ARTISTS, CALENDAR, LISTENERS, LISTENS, TRACKS
 
 # Quality rules of each silver dataset, by dataset label.
@@ -118,49 +117,36 @@ def gold_rejects(entity: str, silver_rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- wiring
 
-def _stored_star(spark: SparkSession, root: str) -> bool:
-    """Whether ``root`` holds a stored star (bronze/silver/gold folders) rather than feeds."""
-    path = f"{root.rstrip('/')}/gold/{LISTENS.name}"
-    if "://" not in path or path.startswith("file:"):
-        return os.path.isdir(path[len("file:"):] if path.startswith("file:") else path)
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 class Layers:
     """Lazily built DataFrames of every layer under ``root``.
 
     ``root`` is either a folder of typed feeds - every layer is then derived on the fly -
-    or the root of a star stored by a full or incremental refresh, whose bronze, silver and
-    gold tables are then read as they are, so reports do not recompute history.
+    or the root of a star stored by a full or incremental refresh, whose published bronze, silver
+    and gold tables are then read as they are, so reports do not recompute history.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         apply_settings(spark)
-        self.stored = _stored_star(spark, self.root)
+        self.star = published.current(spark, self.root)
 
     def feed(self, entity: str) -> DataFrame:
         return feeds.read_feed(self.spark, self.root, feeds.BY_NAME[entity])
 
     def bronze(self, entity: str) -> DataFrame:
-        if self.stored:
-            return self.spark.read.parquet(f"{self.root}/bronze/{entity}").select(
-                *feeds.BY_NAME[entity].source_columns)
+        if self.star:
+            return self.star.read(self.spark, f"bronze/{entity}").select(*feeds.BY_NAME[entity].source_columns)
         return feeds.source_rows(self.spark, self.root, feeds.BY_NAME[entity])
 
     def silver(self, entity: str) -> DataFrame:
-        if self.stored:
-            return self.spark.read.parquet(f"{self.root}/silver/{entity}").drop("source", "batch_id", "bucket")
+        if self.star:
+            return self.star.read(self.spark, f"silver/{entity}")
         return silver(entity, self.bronze(entity))
 
     def gold(self, entity: str) -> DataFrame:
-        if self.stored:
-            return self.spark.read.parquet(f"{self.root}/gold/{entity}").drop("bucket")
+        if self.star:
+            return self.star.read(self.spark, f"gold/{entity}")
         return gold(entity, self.silver(entity))
 
     @cached_property

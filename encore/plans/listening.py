@@ -184,8 +184,7 @@ def weekend_vs_weekday_listening(spark: SparkSession, root: str) -> DataFrame:
     """Listening on weekend days versus weekdays, by the calendar's weekend flag."""
     layers = Layers(spark, root)
     f = open_listens(layers)
-    cal = star.bounded_broadcast(layers.calendar_current.select(F.col("date_key").alias("_k"), "is_weekend"),
-                                 star.CALENDAR_MAX_ROWS)
+    cal = layers.calendar_current.select(F.col("date_key").alias("_k"), "is_weekend")
     j = f.join(cal, f["date_key"] == cal["_k"], "left")
     return j.groupBy("is_weekend").agg(
         _count().alias("listens"), _listeners().alias("listeners"),

@@ -1,7 +1,7 @@
 """Layer-qualified names for the stored star: ``bronze.<entity>``, ``silver.<entity>``,
 ``gold.<table>`` in the session catalog, so analysts can query any layer with plain SQL.
 
-Tables are external: they point at the stored Parquet folders, so registering (or
+Tables are external: their partitions are the folders of the published star, so registering (or
 re-registering after a refresh) copies no data. They carry a property that tells them from
 tables made by others, which are never replaced. Spark resolves database and table names
 case-insensitively, so ``GOLD.Track_History`` and ``gold.track_history`` are the same table.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.sources import feeds
-from encore.streaming.refresh import StarLayout
+from encore.sources.published import Star
 
 LAYERS = ("bronze", "silver", "gold")
 GOLD_TABLES = {
@@ -24,15 +24,12 @@ GOLD_TABLES = {
 }
 
 
-def layer_tables(layout: StarLayout) -> dict[str, str]:
-    """Qualified table name -> stored folder."""
-    out = {}
+def layer_tables() -> dict[str, str]:
+    """Qualified table name -> the star's table."""
+    out = {"gold.listen_wide": "wide"}
     for e in feeds.ENTITIES:
-        out[f"bronze.{e.name}"] = layout.bronze(e.name)
-        out[f"silver.{e.name}"] = layout.silver(e.name)
-        out[f"gold.{GOLD_TABLES[e.name]}"] = layout.gold(e.name)
-        out[f"gold.{e.name}_rejects"] = layout.rejects(e.name)
-    out["gold.listen_wide"] = layout.wide
+        out |= {f"bronze.{e.name}": f"bronze/{e.name}", f"silver.{e.name}": f"silver/{e.name}",
+                f"gold.{GOLD_TABLES[e.name]}": f"gold/{e.name}", f"gold.{e.name}_rejects": f"rejects/{e.name}"}
     return out
 
 
@@ -49,24 +46,25 @@ def _drop_own(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE {name}")
 
 
-def register_layers(spark: SparkSession, layout: StarLayout) -> list[str]:
-    """(Re)point every layer table at the stored folders of ``layout``."""
+def register_layers(spark: SparkSession, star: Star) -> list[str]:
+    """(Re)point every layer table at the folders of ``star``; tables without any rows yet are left out."""
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{layout.root}/_catalog/{layer}.db'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{star.root}/_catalog/{layer}.db'")
     names = []
-    for name, path in layer_tables(layout).items():
+    for name, table in layer_tables().items():
         _drop_own(spark, name)
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' TBLPROPERTIES ('{OWN_PROPERTY}' = 'true')")
-        if _partitioned(spark, name):
-            spark.sql(f"MSCK REPAIR TABLE {name}")
+        folders = star.folders(table)
+        if not folders:
+            continue
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(folders[0]).schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}, part INT) USING parquet PARTITIONED BY (part) "
+                  f"LOCATION '{star.root}/_catalog/{name}' TBLPROPERTIES ('{OWN_PROPERTY}' = 'true')")
+        parts = " ".join(f"PARTITION (part = {i}) LOCATION '{folder}'" for i, folder in enumerate(folders))
+        spark.sql(f"ALTER TABLE {name} ADD {parts}")
         names.append(name)
     return names
 
 
-def _partitioned(spark: SparkSession, name: str) -> bool:
-    return any(c.isPartition for c in spark.catalog.listColumns(name))
-
-
 def layer_sql(spark: SparkSession, text: str) -> DataFrame:
     """Run ad-hoc SQL over the registered layers."""
     return spark.sql(text)

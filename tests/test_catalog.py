@@ -12,8 +12,8 @@ from encore.streaming import refresh
 
 
 def test_layer_names_resolve_case_insensitively(spark, sf001):
-    layout = refresh.full_refresh(spark, sf001, tempfile.mkdtemp(prefix="star-"), buckets=4, fact_id_range=500)
-    names = catalog.register_layers(spark, layout)
+    star = refresh.full_refresh(spark, sf001, tempfile.mkdtemp(prefix="star-"), buckets=4, fact_ids=500)
+    names = catalog.register_layers(spark, star)
     assert "gold.listen_history" in names and "bronze.tracks" in names
     counts = {r.table_name: r.rows for r in catalog.layer_sql(spark, layer_sql.TABLE_ROWS_SQL).collect()}
     assert counts["gold.listen_history"] == model_tables.listen_history(spark, sf001).count()
