@@ -100,6 +100,25 @@ def versions(
     )
 
 
+SUPERSEDED, UNCHANGED, VERSION = "superseded", "unchanged", "version"
+
+
+def fates(df: DataFrame, keys, sequence: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """What :func:`versions` does with each placeable row of a change log, in a column ``fate``.
+
+    ``superseded`` rows lose to another row of the same key and sequence, ``unchanged`` ones repeat
+    the payload before them, and each ``version`` row opens a version. Costs one shuffle and one sort.
+    """
+    keys = _list(keys)
+    payload = payload_columns(df, keys, sequence, exclude)
+    w = Window.partitionBy(*keys).orderBy(F.col(sequence).asc(), *(F.col(p).desc_nulls_last() for p in payload))
+    state = F.struct(*payload)
+    rows = placeable(df, keys, sequence).withColumn("_loses", F.coalesce(F.lag(sequence).over(w) == F.col(sequence), F.lit(False)))
+    before = F.last(F.when(~F.col("_loses"), state), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    fate = F.when(F.col("_loses"), SUPERSEDED).when(before.isNotNull() & state.eqNullSafe(before), UNCHANGED).otherwise(VERSION)
+    return rows.withColumn("fate", fate).drop("_loses")
+
+
 def open_versions(history: DataFrame, valid_to: str = "valid_to") -> DataFrame:
     """The current version of every key (the one with no end)."""
     return history.filter(F.col(valid_to).isNull())

@@ -46,6 +46,12 @@ def _keep_condition(rules: list[Rule]) -> Column | None:
     return cond
 
 
+def dropped(rules: list[Rule]) -> Column:
+    """Whether a row fails any drop rule."""
+    cond = _keep_condition(rules)
+    return F.lit(False) if cond is None else ~cond
+
+
 def enforce(df: DataFrame, rules: list[Rule], label: str = "rules") -> tuple[DataFrame, Observation]:
     """Rows passing every drop rule, and an Observation of per-rule failure counts.
 

@@ -139,6 +139,11 @@ class Layers:
             return self.star.read(self.spark, f"bronze/{entity}").select(*feeds.BY_NAME[entity].source_columns)
         return feeds.source_rows(self.spark, self.root, feeds.BY_NAME[entity])
 
+    def arrivals(self, entity: str) -> DataFrame:
+        """Bronze rows with the time when they arrived."""
+        rows = self.star.read(self.spark, f"bronze/{entity}") if self.star else self.feed(entity)
+        return rows.select(*feeds.BY_NAME[entity].source_columns, "arrived_at")
+
     def silver(self, entity: str) -> DataFrame:
         if self.star:
             return self.star.read(self.spark, f"silver/{entity}")

@@ -5,9 +5,14 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from encore.plans import approx, audits, drift, listeners, listening, model_tables, taste
+from encore.plans import (
+    approx, audits, drift, listeners, listening, model_tables, plan_changes, reconciliation, restatements, taste,
+)
 
 CASES = [
+    (reconciliation.layer_reconciliation, reconciliation.LAYER_RECONCILIATION_SQL),
+    (restatements.monthly_restatements, restatements.MONTHLY_RESTATEMENTS_SQL),
+    (plan_changes.plan_change_effect, plan_changes.PLAN_CHANGE_EFFECT_SQL),
     (listening.listening_by_genre_and_plan, listening.LISTENING_BY_GENRE_AND_PLAN_SQL),
     (listening.daily_listening_summary, listening.DAILY_LISTENING_SUMMARY_SQL),
     (listening.top_tracks_by_month, listening.TOP_TRACKS_BY_MONTH_SQL),
