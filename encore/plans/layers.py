@@ -32,43 +32,43 @@ RULES: dict[str, list[Rule]] = {
 
 # ---------------------------------------------------------------- silver (row-wise)
 
-def derive_listens(bronze: DataFrame) -> DataFrame:
+def derive_listens(bronze: DataFrame, *carried: str) -> DataFrame:
     return bronze.select(
         "stream_id", "user_id", "track_id", "date_key", "listen_duration", "device_type",
         C.carry_class("device_type").alias("is_carryable"),
-        "stream_timestamp",
+        "stream_timestamp", *carried,
     )
 
 
-def derive_tracks(bronze: DataFrame) -> DataFrame:
+def derive_tracks(bronze: DataFrame, *carried: str) -> DataFrame:
     return bronze.select(
         "track_id", "track_name", "artist_id", "album_name", "duration_sec", "release_date",
         C.first_token("album_name").alias("category"),
         C.year_of("release_date").alias("release_year"),
         C.minutes_from_seconds("duration_sec").alias("duration_min"),
-        "updated_at",
+        "updated_at", *carried,
     )
 
 
-def derive_artists(bronze: DataFrame) -> DataFrame:
+def derive_artists(bronze: DataFrame, *carried: str) -> DataFrame:
     return bronze.select(
-        "artist_id", "artist_name", "genre", C.upper_country("country").alias("country"), "updated_at"
+        "artist_id", "artist_name", "genre", C.upper_country("country").alias("country"), "updated_at", *carried,
     )
 
 
-def derive_listeners(bronze: DataFrame) -> DataFrame:
+def derive_listeners(bronze: DataFrame, *carried: str) -> DataFrame:
     return bronze.select(
         "user_id", "user_name", C.upper_country("country").alias("country"), "subscription_type",
-        "start_date", "end_date", "updated_at",
+        "start_date", "end_date", "updated_at", *carried,
     )
 
 
-def derive_calendar(bronze: DataFrame) -> DataFrame:
+def derive_calendar(bronze: DataFrame, *carried: str) -> DataFrame:
     return bronze.select(
         "date_key", "date", "day", "month", "year", "weekday",
         C.month_name("date").alias("month_name"),
         C.is_weekend("weekday").alias("is_weekend"),
-        C.quarter_start("date").alias("start_of_quarter"),
+        C.quarter_start("date").alias("start_of_quarter"), *carried,
     )
 
 
@@ -81,12 +81,13 @@ DERIVE = {
 }
 
 
-def silver(entity: str, bronze: DataFrame) -> DataFrame:
+def silver(entity: str, bronze: DataFrame, *carried: str) -> DataFrame:
     """Row-wise silver step: derive, then keep rows passing every drop rule.
 
-    Rules are evaluated on the derived rows; a warn rule keeps its failures.
+    Rules are evaluated on the derived rows; a warn rule keeps its failures. ``carried`` columns of
+    the bronze rows come last, as they are.
     """
-    return quality.apply_rules(DERIVE[entity](bronze), RULES[entity])
+    return quality.apply_rules(DERIVE[entity](bronze, *carried), RULES[entity])
 
 
 def with_week_number(silver_calendar: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ class Layers:
 
     def silver(self, entity: str) -> DataFrame:
         if self.star:
-            return self.star.read(self.spark, f"silver/{entity}")
+            return self.star.read(self.spark, f"silver/{entity}").drop(*feeds.LANDING_COLUMNS)
         return silver(entity, self.bronze(entity))
 
     def gold(self, entity: str) -> DataFrame:
