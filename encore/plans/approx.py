@@ -1,7 +1,7 @@
 """Cheap estimates over the listening fact: sketches, heavy hitters, quantiles, samples.
 
 All of them are single aggregation passes whose per-group state has a fixed size
-(HyperLogLog++ registers, quantile summaries), so memory does not grow with the data.
+(HyperLogLog sketches, quantile summaries), so memory does not grow with the data.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from encore.plans.layers import Layers
 
 # Relative standard deviations of the distinct-count sketches: 3 sigma stays inside the
 # advertised error bounds (5% per track, 3% per month).
-TRACK_REACH_RSD = 0.01
+TRACK_REACH_LOG_SIZE = 13  # 1.1% with 2^13 registers; sketches of tracks with few listeners stay small
 MONTHLY_RSD = 0.005
 # Rank accuracy of the quantile summaries: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
@@ -33,7 +33,7 @@ def approx_track_reach(spark: SparkSession, root: str) -> DataFrame:
     f = _open_listens(spark, root).filter(F.col("track_id").isNotNull())
     return f.groupBy("track_id").agg(
         F.count(F.lit(1)).alias("listens"),
-        F.approx_count_distinct("user_id", TRACK_REACH_RSD).alias("listeners_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(TRACK_REACH_LOG_SIZE))).alias("listeners_estimate"))
 
 
 def approx_monthly_active_listeners(spark: SparkSession, root: str) -> DataFrame:

@@ -48,12 +48,12 @@ def open_listens(layers: Layers) -> DataFrame:
     return layers.open("listen_history")
 
 
-def enriched_listens(layers: Layers, genre: bool = False, country: bool = False) -> DataFrame:
-    """Open listen versions with their track's current artist (and genre, and listener
-    country). Track and artist are joined to each other first, so the fact is shuffled
+def enriched_listens(layers: Layers, *track_columns: str, genre: bool = False, country: bool = False) -> DataFrame:
+    """Open listen versions with their track's current artist and ``track_columns`` (and genre, and
+    listener country). Track and artist are joined to each other first, so the fact is shuffled
     once per dimension key."""
     f = open_listens(layers)
-    t = layers.open("track_history").select(F.col("track_id").alias("_tid"), "artist_id")
+    t = layers.open("track_history").select(F.col("track_id").alias("_tid"), "artist_id", *track_columns)
     if genre:
         a = layers.open("artist_history").select(F.col("artist_id").alias("_aid"), "genre")
         t = t.join(a, t["artist_id"] == a["_aid"], "left").drop("_aid")
@@ -137,21 +137,19 @@ def carryable_share_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listener_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """One row per listener: volume, variety, activity span and favourite genre."""
+    """One row per listener: volume, variety, activity span and favourite genre.
+
+    A track has one genre, so distinct tracks are counted per genre and then summed.
+    """
     e = enriched_listens(Layers(spark, root), genre=True).filter(F.col("user_id").isNotNull())
-    base = e.groupBy("user_id").agg(
-        _count().alias("listens"),
-        _seconds().alias("listen_seconds"),
-        F.count_distinct("track_id").alias("distinct_tracks"),
-        F.min("valid_from").alias("first_listen"),
-        F.max("valid_from").alias("last_listen"),
-    )
-    per_genre = e.filter(F.col("genre").isNotNull()).groupBy("user_id", "genre").agg(_count().alias("n"))
+    per_genre = e.groupBy("user_id", "genre").agg(
+        _count().alias("n"), _seconds().alias("seconds"), F.count_distinct("track_id").alias("tracks"),
+        F.min("valid_from").alias("first"), F.max("valid_from").alias("last"))
     # most events first, then the smallest genre: the minimum of (-count, genre)
-    top = per_genre.groupBy("user_id").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("genre").alias("g"))).alias("_best")
-    ).select(F.col("user_id").alias("_uid"), F.col("_best.g").alias("top_genre"))
-    return base.join(top, base["user_id"] == top["_uid"], "left").drop("_uid")
+    liked = F.when(F.col("genre").isNotNull(), F.struct((-F.col("n")).alias("neg"), "genre"))
+    return per_genre.groupBy("user_id").agg(
+        F.sum("n").alias("listens"), F.sum("seconds").alias("listen_seconds"), F.sum("tracks").alias("distinct_tracks"),
+        F.min("first").alias("first_listen"), F.max("last").alias("last_listen"), F.min(liked)["genre"].alias("top_genre"))
 
 
 def artist_monthly_listeners(spark: SparkSession, root: str) -> DataFrame:
@@ -193,35 +191,40 @@ def weekend_vs_weekday_listening(spark: SparkSession, root: str) -> DataFrame:
 
 def release_era_listening(spark: SparkSession, root: str) -> DataFrame:
     """Listening per release decade and artist genre."""
-    wide = Layers(spark, root).wide("current")
+    e = enriched_listens(Layers(spark, root), "release_year", genre=True)
     decade = (F.floor(F.col("release_year") / 10) * 10).cast("int")
-    return wide.groupBy(decade.alias("decade"), "genre").agg(
+    return e.groupBy(decade.alias("decade"), "genre").agg(
         _count().alias("listens"), _listeners().alias("listeners"))
 
 
 def album_category_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Monthly listening per album category (first word of the album name)."""
-    wide = Layers(spark, root).wide("current")
-    return wide.groupBy(F.date_format("date", "yyyy-MM").alias("month"), "category").agg(
-        _count().alias("listens"), _seconds().alias("listen_seconds"))
+    layers = Layers(spark, root)
+    daily = _with_tracks(open_listens(layers), layers, "category").groupBy("date_key", "category").agg(
+        _count().alias("n"), _seconds().alias("seconds"))
+    days = layers.calendar_current.select("date_key", F.date_format("date", "yyyy-MM").alias("month"))
+    return daily.join(days, "date_key", "left").groupBy("month", "category").agg(
+        F.sum("n").alias("listens"), F.sum("seconds").alias("listen_seconds"))
 
 
 def country_genre_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Listening events per listener country, one column per main genre plus 'other'."""
-    wide = Layers(spark, root).wide("current")
+    e = enriched_listens(Layers(spark, root), genre=True, country=True)
     names = [g for _, g in MAIN_GENRES]
     aggs = [F.count_if(F.col("genre") == g).alias(col) for col, g in MAIN_GENRES]
     aggs.append(F.count_if(F.col("genre").isNull() | ~F.col("genre").isin(*names)).alias("other"))
-    return wide.groupBy("country").agg(*aggs)
+    return e.groupBy("country").agg(*aggs)
 
 
 def listening_cube(spark: SparkSession, root: str) -> DataFrame:
     """Totals for every grouping of country, genre and device, with a level bitmask
-    (4 country, 2 genre, 1 device rolled up)."""
-    wide = Layers(spark, root).wide("current")
-    return wide.cube("country", "genre", "device_type").agg(
+    (4 country, 2 genre, 1 device rolled up). Events are summed once; only the sums are copied
+    for the eight groupings."""
+    e = enriched_listens(Layers(spark, root), genre=True, country=True)
+    cells = e.groupBy("country", "genre", "device_type").agg(_count().alias("n"), _seconds().alias("seconds"))
+    return cells.cube("country", "genre", "device_type").agg(
         F.grouping_id().cast("int").alias("level"),
-        _count().alias("listens"), _seconds().alias("listen_seconds"),
+        F.sum("n").alias("listens"), F.sum("seconds").alias("listen_seconds"),
     ).select("country", "genre", "device_type", "level", "listens", "listen_seconds")
 
 
