@@ -8,6 +8,7 @@ needs.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,9 +127,11 @@ class Layers:
     and gold tables are then read as they are, so reports do not recompute history.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, arrived_before: dt.datetime | None = None):
+        """``arrived_before`` gives the layers as they stood when only earlier arrivals were there."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.arrived_before = arrived_before
         apply_settings(spark)
         self.star = published.current(spark, self.root)
 
@@ -136,6 +139,8 @@ class Layers:
         return feeds.read_feed(self.spark, self.root, feeds.BY_NAME[entity])
 
     def bronze(self, entity: str) -> DataFrame:
+        if self.arrived_before:
+            return self.arrivals(entity).where(F.col("arrived_at") < F.lit(self.arrived_before)).drop("arrived_at")
         if self.star:
             return self.star.read(self.spark, f"bronze/{entity}").select(*feeds.BY_NAME[entity].source_columns)
         return feeds.source_rows(self.spark, self.root, feeds.BY_NAME[entity])
@@ -146,12 +151,12 @@ class Layers:
         return rows.select(*feeds.BY_NAME[entity].source_columns, "arrived_at")
 
     def silver(self, entity: str) -> DataFrame:
-        if self.star:
+        if self.star and not self.arrived_before:
             return self.star.read(self.spark, f"silver/{entity}").drop(*feeds.LANDING_COLUMNS)
         return silver(entity, self.bronze(entity))
 
     def gold(self, entity: str) -> DataFrame:
-        if self.star:
+        if self.star and not self.arrived_before:
             return self.star.read(self.spark, f"gold/{entity}")
         return gold(entity, self.silver(entity))
 

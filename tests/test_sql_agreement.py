@@ -6,10 +6,14 @@ import pytest
 
 from compare import assert_same
 from encore.plans import (
-    approx, audits, drift, listeners, listening, model_tables, plan_changes, reconciliation, restatements, taste,
+    approx, audits, drift, listeners, listening, model_tables, overlaps, payouts, plan_changes, reconciliation, restatements,
+    subscriptions, taste,
 )
 
 CASES = [
+    (subscriptions.subscription_survival, subscriptions.SUBSCRIPTION_SURVIVAL_SQL),
+    (payouts.artist_payout_shares, payouts.ARTIST_PAYOUT_SHARES_SQL),
+    (overlaps.simultaneous_listens, overlaps.SIMULTANEOUS_LISTENS_SQL),
     (reconciliation.layer_reconciliation, reconciliation.LAYER_RECONCILIATION_SQL),
     (restatements.monthly_restatements, restatements.MONTHLY_RESTATEMENTS_SQL),
     (plan_changes.plan_change_effect, plan_changes.PLAN_CHANGE_EFFECT_SQL),
