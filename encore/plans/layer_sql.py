@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.session import new_run_dir
-from encore.sources import catalog
+from encore.sources import catalog, published
 from encore.streaming import refresh
 
 # An analyst's question written against mixed-case layer names: rows per stored table.
@@ -30,7 +30,8 @@ UNION ALL SELECT 'gold.listen_wide', count(*) FROM gold.listen_wide
 
 
 def layer_sql_queries(spark: SparkSession, root: str, text: str = TABLE_ROWS_SQL) -> DataFrame:
-    """Build the star from the feeds under ``root``, register its layers and run ``text``."""
-    stored = refresh.full_refresh(spark, root, new_run_dir(spark, "layers"))
+    """Register the layers of the star stored under ``root`` and run ``text``. A folder of feeds is
+    first made into a star in the shared folder."""
+    stored = published.current(spark, root) or refresh.full_refresh(spark, root, new_run_dir(spark, "layers"))
     catalog.register_layers(spark, stored)
     return catalog.layer_sql(spark, text)

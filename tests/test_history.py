@@ -74,3 +74,18 @@ def test_history_plan_has_one_exchange(spark, sf001):
     plan = Layers(spark, sf001).listen_history._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 1
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_composite_keys_and_excluded_columns(spark):
+    """Made-up plays per shop and shelf; the note never opens a version and never comes out."""
+    rows = [("a", 1, 1, "x", "first"), ("a", 1, 2, "x", "other note"), ("a", 1, 3, "y", None), ("a", 2, 1, "x", "n"),
+            ("b", 1, 1, "x", "n"), ("a", None, 1, "z", "n"), (None, 1, 1, "z", "n"), ("b", 1, 1, "w", "loses")]
+    df = spark.createDataFrame(rows, "shop string, shelf int, seq int, item string, note string")
+    made = history.versions(df, ["shop", "shelf"], "seq", exclude=["note"])
+    assert made.columns == ["shop", "shelf", "item", "valid_from", "valid_to"]
+    assert sorted(map(tuple, made.collect()), key=str) == sorted(
+        [("a", 1, "x", 1, 3), ("a", 1, "y", 3, None), ("a", 2, "x", 1, None), ("b", 1, "x", 1, None)], key=str)
+    fates = {(r.shop, r.shelf, r.seq, r.item): r.fate for r in history.fates(df, ["shop", "shelf"], "seq", exclude=["note"]).collect()}
+    assert fates == {("a", 1, 1, "x"): "version", ("a", 1, 2, "x"): "unchanged", ("a", 1, 3, "y"): "version",
+                     ("a", 2, 1, "x"): "version", ("b", 1, 1, "x"): "version", ("b", 1, 1, "w"): "superseded"}
+    assert sorted(r.reason for r in history.rejects(df, ["shop", "shelf"], "seq").collect()) == ["null_key", "null_key"]
