@@ -3,8 +3,7 @@
 A text falls into pieces by the split pattern, and each piece is merged on its own. Tasks
 merge every distinct piece once, in one recursive DuckDB query: each token position joins the
 merge table, and the leftmost pair of the lowest rank contracts, until no pair merges.
-Decoding looks the token of every id up and aggregates their bytes in the order of the ids. Decoding looks tokens up by position
-and puts their bytes together in order, again once for each distinct run of tokens.
+Decoding looks the token of every id up and aggregates their bytes in the order of the ids.
 """
 
 from __future__ import annotations
