@@ -136,7 +136,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is, word by word, under a network learned from the corpus itself."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    scored = window_lm.score(spark, docs, *window_lm.fit(spark, docs))
+    reader = window_lm.read_counts(spark, docs)
+    coded = window_lm.encode(spark, docs, reader).drop("text").checkpoint()
+    scored = window_lm.score(spark, coded, reader, window_lm.train(spark, coded))
     return scored.select("doc_id", "n_tokens", "log_likelihood", (F.col("log_likelihood") / F.greatest("n_tokens", F.lit(1))).alias("per_token"))
 
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -62,38 +64,42 @@ class Network:
         return Network(draw.normal(0, 0.1, (2 * REACH, CLASSES, UNITS)).astype(np.float32), np.zeros((UNITS + 1, CLASSES), np.float32))
 
     def units(self, around: np.ndarray) -> np.ndarray:
-        total = self.inside[0][around[:, 0]]
+        total = self.inside[0].take(around[:, 0], axis=0)
         for place in range(1, 2 * REACH):
-            total = total + self.inside[place][around[:, place]]
-        return np.c_[np.tanh(total), np.ones(len(around), np.float32)]
+            total += self.inside[place].take(around[:, place], axis=0)
+        units = np.ones((len(around), UNITS + 1), np.float32)
+        np.tanh(total, out=units[:, :-1])
+        return units
 
     def log_odds(self, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The log-probability of each class given the classes around it."""
         out = np.empty(len(classes), np.float32)
-        for at in range(0, len(classes), 20_000):
-            scores = self.units(around[at:at + 20_000]) @ self.outside
-            own = scores[np.arange(len(scores)), classes[at:at + 20_000]]
-            top = scores.max(axis=1)
-            out[at:at + 20_000] = own - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+        for at in range(0, len(classes), 1_000):  # what fits in a core's cache
+            scores = self.units(around[at:at + 1_000]) @ self.outside
+            scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(scores)), classes[at:at + 1_000]]
+            out[at:at + 1_000] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
         return out
 
-    def learn(self, around: np.ndarray, classes: np.ndarray, rate: float = 0.5, size: int = 256) -> None:
+    def learn(self, around: np.ndarray, classes: np.ndarray, rate: float = 1.0, size: int = 256) -> None:
         """One pass of gradient steps over these windows."""
+        weights, unit, places = self.inside.reshape(-1), np.arange(UNITS), np.arange(2 * REACH) * CLASSES
         for at in range(0, len(classes), size):
-            near, own = around[at:at + size], classes[at:at + size]
-            units = self.units(near)
-            scores = units @ self.outside
-            error = np.exp(scores - scores.max(axis=1, keepdims=True))
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(own)), own] -= 1
+            own = classes[at:at + size]
+            units = self.units(around[at:at + size])
+            error = units @ self.outside
+            error -= error.max(axis=1, keepdims=True)
+            np.exp(error, out=error)
+            error *= (rate / len(own) / error.sum(axis=1))[:, None]
+            error[np.arange(len(own)), own] -= rate / len(own)
             back = (error @ self.outside[:-1].T) * (1 - units[:, :-1] ** 2)
-            self.outside -= rate / len(own) * (units.T @ error)
-            for place in range(2 * REACH):
-                np.subtract.at(self.inside[place], near[:, place], rate / len(own) * back)
+            self.outside -= units.T @ error
+            near = (around[at:at + size] + places)[:, :, None] * UNITS + unit  # flat places are several times as fast
+            np.subtract.at(weights, near.ravel(), np.repeat(back[:, None], 2 * REACH, axis=1).ravel())
 
 
 class Reader:
-    """Turns texts into classes, windows and the share of each word in its class.
+    """Turns texts into the classes of their words and the share of each word in its class.
 
     ``counts`` has the frequent words, ``endings`` the words of each ending over the whole corpus,
     and ``counted`` is the table of all words, for those that aren't in ``counts``.
@@ -102,65 +108,106 @@ class Reader:
     def __init__(self, counts: dict[str, int], endings: dict[int, int], counted: DataFrame):
         self.counted = counted
         common = sorted(counts, key=lambda w: (-counts[w], w))
-        self.classes = {w: 1 + i if i < OWN else self.ending(w) for i, w in enumerate(common)}
+        self.places = {w: i for i, w in enumerate(common)}
+        self.classes = np.array([1 + i if i < OWN else self.ending(w) for i, w in enumerate(common)], np.uint8)
         sums = np.ones(CLASSES)  # one more for words that the corpus doesn't have
         for ending, n in endings.items():
             sums[ending] += n
         for word in common[:OWN]:
-            sums[self.classes[word]] += counts[word]
+            sums[self.classes[self.places[word]]] += counts[word]
             sums[self.ending(word)] -= counts[word]
-        self.shares = {w: float(np.log(counts[w] / sums[c])) for w, c in self.classes.items()}
+        self.shares = np.log(np.array([counts[w] for w in common], float) / sums[self.classes])
         self.once = -np.log(sums)
 
     def __getstate__(self) -> dict:
         return vars(self) | {"counted": None}  # tasks can't hold a table
 
     @staticmethod
+    @lru_cache(100_000)
     def ending(word: str) -> int:
         return 1 + OWN + zlib.crc32(word.strip(".,;:!?\"'")[-2:].encode()) % ENDINGS
 
-    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Classes of all words, those around each, log shares in the class, and words of each text.
+    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+        """Where each text starts and ends among all words, the classes of these, the sum of log
+        shares for each text, where each starts and ends among rare words, and the rare words.
 
         A word that isn't frequent has the share of one that occurs once.
         """
-        sizes, classes, shares = [], [0] * REACH, []
+        words, sizes = [], []
         for text in texts:
-            words = text.lower().split()
-            for word in words:
-                own = self.classes.get(word)
-                if own is None:
-                    own = self.ending(word)
-                    shares.append(self.once[own])
-                else:
-                    shares.append(self.shares[word])
-                classes.append(own)
-            classes += [0] * REACH  # so that no window reaches into the next text
-            sizes.append(len(words))
-        row, sizes = np.array(classes, np.int16), np.array(sizes, np.int64)
-        at = np.flatnonzero(row)
-        around = np.stack([row[at + d] for d in range(-REACH, REACH + 1) if d], axis=1)
-        return row[at], around, np.array(shares, np.float64), sizes
-
-
-def train(spark: SparkSession, docs: DataFrame, reader: Reader, text: str = "text", rounds: int = 3) -> Network:
-    """Learn from all of ``docs``: tasks train copies on their own rows, and Spark averages them
-    by the words that each has seen, round after round. The driver gets one network a round."""
+            own = text.lower().split()
+            words += own
+            sizes.append(len(own))
+        found = np.fromiter(map(self.places.get, words, repeat(-1)), np.int32, len(words))
+        known, rare = found >= 0, np.flatnonzero(found < 0)
+        classes, shares = np.empty(len(words), np.uint8), np.empty(len(words))
+        classes[known], shares[known] = self.classes[found[known]], self.shares[found[known]]
+        others = [words[i] for i in rare]
+        classes[rare] = np.fromiter(map(self.ending, others), np.uint8, len(others))
+        shares[rare] = self.once[classes[rare]]
+        stops = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+        sums = np.r_[0, np.cumsum(shares)][stops]
+        return stops, classes, np.diff(sums), np.searchsorted(rare, stops), others
+
+
+def read_counts(spark: SparkSession, docs: DataFrame, text: str = "text") -> Reader:
+    """Count the words of all documents. The driver gets the frequent ones, at most one in ``RARE``."""
+    ensure_checkpoint_dir(spark)
+    counted = count_words(spark, docs, text).checkpoint(eager=True)
+    endings = {r.ending: r.n for r in counted.groupBy("ending").agg(F.sum("n").alias("n")).collect()}
+    frequent = counted.where(F.col("n") >= max(1.0, RARE * sum(endings.values())))
+    return Reader({r.word: r.n for r in frequent.collect()}, endings, counted)
+
+
+def encode(spark: SparkSession, docs: DataFrame, reader: Reader, text: str = "text") -> DataFrame:
+    """Add ``coded``, what the network and :func:`score` need of a text: the class of each word as a
+    byte, the sum of log shares, and the words that aren't frequent. So texts are read only once.
+
+    A null or empty text has no words. A column of this name is replaced.
+    """
+    ready(spark)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text, 4_000_000):
+                stops, classes, shares, rare_stops, rare = reader.read(strings(part, text))
+                packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(stops.astype(np.int32)), pa.py_buffer(classes)])
+                words = pa.ListArray.from_arrays(pa.array(rare_stops, pa.int32()), pa.array(rare, pa.string()))
+                yield put(part, coded=pa.StructArray.from_arrays([packed, pa.array(shares), words], ["classes", "shares", "rare"]))
+
+    return docs.mapInArrow(run, with_fields(docs, coded=T.StructType.fromDDL("classes binary, shares double, rare array<string>")))
+
+
+def windows(coded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of all words, and those around each. No window reaches into the next text."""
+    row = np.frombuffer(bytes(REACH) + b"".join(own + bytes(REACH) for own in coded), np.uint8)
+    at = np.flatnonzero(row)
+    return row[at], np.stack([row[at + d] for d in range(-REACH, REACH + 1) if d], axis=1)
+
+
+def train(spark: SparkSession, coded: DataFrame, rounds: Sequence[int] = (8, 1)) -> Network:
+    """Learn from rows of :func:`encode`: tasks train copies on their own rows, and Spark averages
+    them by the words that each has seen. The driver gets one network a round.
+
+    Each round takes one text in so many, chosen by a hash. A first round over few texts gives all
+    tasks the same start, so that their copies still fit together after the round over all texts.
+    """
     ready(spark)
     network = Network.fresh()
-    for turn in range(rounds):
-        def run(batches: Iterator[pa.RecordBatch], start=network, rate=0.5 / (turn + 1)) -> Iterator[pa.RecordBatch]:
+    for one_in in rounds:
+        def run(batches: Iterator[pa.RecordBatch], start=network) -> Iterator[pa.RecordBatch]:
             own, seen = Network(start.inside.copy(), start.outside.copy()), 0
             for batch in batches:
-                for part in slices(batch, text, 2_000_000):
-                    classes, around, _, _ = reader.read(strings(part, text))
-                    own.learn(around, classes, rate)
+                for part in slices(batch, "classes", 1_000_000):
+                    classes, around = windows(part.column("classes").to_pylist())
+                    own.learn(around, classes)
                     seen += len(classes)
             if seen:
                 weights = np.r_[own.inside.ravel(), own.outside.ravel()].astype(float) * seen
                 yield pa.RecordBatch.from_pydict({"place": range(len(weights)), "weight": weights, "seen": [seen] * len(weights)})
 
-        means = docs.select(text).mapInArrow(run, "place long, weight double, seen long").groupBy("place") \
+        chosen = coded.select("coded.classes").where(F.pmod(F.xxhash64("classes"), F.lit(one_in)) == 0)
+        means = chosen.mapInArrow(run, "place long, weight double, seen long").groupBy("place") \
             .agg((F.sum("weight") / F.sum("seen")).alias("weight")).toPandas().sort_values("place")
         if len(means):
             weights = means["weight"].to_numpy(np.float32)
@@ -168,58 +215,31 @@ def train(spark: SparkSession, docs: DataFrame, reader: Reader, text: str = "tex
     return network
 
 
-def fit(spark: SparkSession, docs: DataFrame, text: str = "text", id_column: str = "doc_id", one_in: int = 1) -> tuple[Reader, Network]:
-    """Word counts and a network from all documents. With a larger ``one_in`` the network learns
-    from one document in so many, chosen by a hash of its id."""
-    ensure_checkpoint_dir(spark)
-    counted = count_words(spark, docs, text).checkpoint(eager=True)
-    endings = {r.ending: r.n for r in counted.groupBy("ending").agg(F.sum("n").alias("n")).collect()}
-    frequent = counted.where(F.col("n") >= max(1.0, RARE * sum(endings.values())))
-    reader = Reader({r.word: r.n for r in frequent.collect()}, endings, counted)
-    return reader, train(spark, docs.where(F.pmod(F.xxhash64(id_column), F.lit(one_in)) == 0), reader, text)
-
-
-def _rare_words(docs: DataFrame, reader: Reader, text: str) -> DataFrame:
-    """``(_row_key, _rare)``: for each row with words that aren't frequent, the mean of what their
-    counts add to their log shares. As a mean, it is the same for equal rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text, 4_000_000):
-                keys, words, times = [], [], []
-                for key, own in zip(part.column("_row_key").to_pylist(), strings(part, text)):
-                    seen = Counter(w for w in own.lower().split() if w not in reader.classes)
-                    keys += [key] * len(seen)
-                    words += seen.keys()
-                    times += seen.values()
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(words, pa.string()), pa.array(times, pa.int32())], ["_row_key", "word", "times"])
-
-    found = docs.select("_row_key", text).mapInArrow(run, "_row_key long, word string, times int")
-    adds = F.coalesce(F.log("n"), F.length("word") * F.lit(LETTER))
-    return found.join(reader.counted.select("word", "n"), "word", "left").groupBy("_row_key") \
-        .agg((F.sum(F.col("times") * adds) / F.sum("times")).alias("_rare"))
-
-
-def score(spark: SparkSession, docs: DataFrame, reader: Reader, network: Network, text: str = "text") -> DataFrame:
-    """Add ``n_tokens`` and ``log_likelihood``, the summed log-probability of a document's words.
+def score(spark: SparkSession, coded: DataFrame, reader: Reader, network: Network) -> DataFrame:
+    """``n_tokens`` and ``log_likelihood``, the summed log-probability of a document's words, in
+    place of ``coded`` in rows of :func:`encode`.
 
     A null or empty text has no words and log-likelihood 0. Columns of these names are replaced.
     """
     ready(spark)
-    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
-    keyed = docs.withColumn("_row_key", F.xxhash64(*hashed))
+    others = [c for c in coded.columns if c.lower() not in ("coded", "n_tokens", "log_likelihood")]
+    hashed = [F.col(f"`{f.name}`") for f in coded.schema if "map<" not in f.dataType.simpleString()]
+    # The rest of a row stays in one column, where no name can clash.
+    keyed = coded.select(F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("row"), F.xxhash64(*hashed).alias("key"),
+                         "coded.classes", "coded.shares", F.size("coded.rare").alias("n_rare"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text, 4_000_000):
-                texts = strings(part, text)
-                classes, around, shares, sizes = reader.read(texts)
-                ends = np.r_[0, np.cumsum(network.log_odds(around, classes) + shares, dtype=np.float64)]
-                stops = np.cumsum(sizes)
-                rare = [sum(w not in reader.classes for w in own.lower().split()) for own in texts]
-                yield put(part, _n_rare=pa.array(rare, pa.int64()), n_tokens=pa.array(sizes, pa.int64()), log_likelihood=pa.array(ends[stops] - ends[stops - sizes]))
-
-    kinds = {"n_tokens": T.LongType(), "log_likelihood": T.DoubleType()}
-    scored = keyed.mapInArrow(run, with_fields(keyed, _n_rare=T.LongType(), **kinds))
-    whole = F.col("log_likelihood") + F.col("_n_rare") * F.coalesce("_rare", F.lit(0.0))
-    return scored.join(_rare_words(keyed, reader, text), "_row_key", "left").withColumn("log_likelihood", whole) \
-        .select(*(f"`{name}`" for name in with_fields(docs, **kinds).names))
+            for part in slices(batch, "classes", 1_000_000):
+                texts = part.column("classes").to_pylist()
+                sums = np.r_[0, np.cumsum(network.log_odds(*windows(texts)[::-1]), dtype=np.float64)]
+                stops = np.r_[0, np.cumsum([len(own) for own in texts], dtype=np.int64)]
+                yield put(part.drop_columns(["classes"]), n_tokens=pa.array(np.diff(stops)), odds=pa.array(np.diff(sums[stops])))
+
+    scored = keyed.mapInArrow(run, with_fields(keyed.drop("classes"), n_tokens=T.LongType(), odds=T.DoubleType()))
+    # What counts add to the shares of rare words. As a mean, it is the same for equal rows.
+    rare = coded.select(F.xxhash64(*hashed).alias("key"), F.explode("coded.rare").alias("word")) \
+        .join(reader.counted.select("word", "n"), "word", "left") \
+        .groupBy("key").agg(F.avg(F.coalesce(F.log("n"), F.length("word") * F.lit(LETTER))).alias("more"))
+    whole = F.col("odds") + F.col("shares") + F.when(F.col("n_rare") > 0, F.col("n_rare") * F.col("more")).otherwise(0.0)
+    return scored.join(rare, "key", "left").select(*(F.col("row")[c].alias(c) for c in others), "n_tokens", whole.alias("log_likelihood"))
