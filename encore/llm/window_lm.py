@@ -29,8 +29,10 @@ OWN, ENDINGS = 63, 64
 CLASSES = 1 + OWN + ENDINGS
 #: Words on either side, and units of the network.
 REACH, UNITS = 2, 24
+#: Windows in one step of learning.
+STEP = 256
 #: Words below this share of the corpus are looked up in the table of all counts; tasks know the others.
-RARE = 1e-5
+RARE = 1e-6
 #: Log-probability of each character of a word that the corpus doesn't have, and is spelled out.
 LETTER = float(np.log(1 / 30))
 
@@ -73,29 +75,36 @@ class Network:
 
     def log_odds(self, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The log-probability of each class given the classes around it."""
-        out = np.empty(len(classes), np.float32)
-        for at in range(0, len(classes), 1_000):  # what fits in a core's cache
-            scores = self.units(around[at:at + 1_000]) @ self.outside
+        out, room = np.empty(len(classes), np.float32), np.empty((STEP, CLASSES), np.float32)
+        for at in range(0, len(classes), STEP):
+            near, own = around[at:at + STEP], classes[at:at + STEP]
+            scores = np.matmul(self.units(near), self.outside, out=room[:len(own)])
             scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(scores)), classes[at:at + 1_000]]
-            out[at:at + 1_000] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            chosen = scores[np.arange(len(own)), own]
+            out[at:at + STEP] = chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
         return out
 
-    def learn(self, around: np.ndarray, classes: np.ndarray, rate: float = 1.0, size: int = 256) -> None:
-        """One pass of gradient steps over these windows."""
+    def learn(self, around: np.ndarray, classes: np.ndarray, rate: float = 1.0) -> None:
+        """One pass of gradient steps over these windows.
+
+        Larger arrays are made once: returning their memory after each step takes longer than the steps.
+        """
         weights, unit, places = self.inside.reshape(-1), np.arange(UNITS), np.arange(2 * REACH) * CLASSES
-        for at in range(0, len(classes), size):
-            own = classes[at:at + size]
-            units = self.units(around[at:at + size])
-            error = units @ self.outside
+        room, flat = np.empty((STEP, CLASSES), np.float32), np.empty((STEP, 2 * REACH, UNITS), np.int64)
+        spread = np.empty(flat.shape, np.float32)
+        for at in range(0, len(classes), STEP):
+            near, own = around[at:at + STEP], classes[at:at + STEP]
+            n, units = len(own), self.units(near)
+            error = np.matmul(units, self.outside, out=room[:n])
             error -= error.max(axis=1, keepdims=True)
             np.exp(error, out=error)
-            error *= (rate / len(own) / error.sum(axis=1))[:, None]
-            error[np.arange(len(own)), own] -= rate / len(own)
+            error *= (rate / n / error.sum(axis=1))[:, None]
+            error[np.arange(n), own] -= rate / n
             back = (error @ self.outside[:-1].T) * (1 - units[:, :-1] ** 2)
             self.outside -= units.T @ error
-            near = (around[at:at + size] + places)[:, :, None] * UNITS + unit  # flat places are several times as fast
-            np.subtract.at(weights, near.ravel(), np.repeat(back[:, None], 2 * REACH, axis=1).ravel())
+            np.add(((near + places) * UNITS)[:, :, None], unit, out=flat[:n])
+            spread[:n] = back[:, None]
+            np.subtract.at(weights, flat[:n].reshape(-1), spread[:n].reshape(-1))
 
 
 class Reader:
@@ -160,22 +169,24 @@ def read_counts(spark: SparkSession, docs: DataFrame, text: str = "text") -> Rea
 
 
 def encode(spark: SparkSession, docs: DataFrame, reader: Reader, text: str = "text") -> DataFrame:
-    """Add ``coded``, what the network and :func:`score` need of a text: the class of each word as a
-    byte, the sum of log shares, and the words that aren't frequent. So texts are read only once.
+    """Add ``coded``, what the network and :func:`score` need of a text: a hash of the row, the class of
+    each word as a byte, the sum of log shares, and the words that aren't frequent.
 
     A null or empty text has no words. A column of this name is replaced.
     """
     ready(spark)
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    keyed = docs.withColumn("coded", F.xxhash64(*hashed))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text, 4_000_000):
+            for part in slices(batch, text, 1_000_000):
                 stops, classes, shares, rare_stops, rare = reader.read(strings(part, text))
                 packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(stops.astype(np.int32)), pa.py_buffer(classes)])
                 words = pa.ListArray.from_arrays(pa.array(rare_stops, pa.int32()), pa.array(rare, pa.string()))
-                yield put(part, coded=pa.StructArray.from_arrays([packed, pa.array(shares), words], ["classes", "shares", "rare"]))
+                yield put(part, coded=pa.StructArray.from_arrays([part.column("coded"), packed, pa.array(shares), words], ["key", "classes", "shares", "rare"]))
 
-    return docs.mapInArrow(run, with_fields(docs, coded=T.StructType.fromDDL("classes binary, shares double, rare array<string>")))
+    return keyed.mapInArrow(run, with_fields(docs, coded=T.StructType.fromDDL("key long, classes binary, shares double, rare array<string>")))
 
 
 def windows(coded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -223,9 +234,8 @@ def score(spark: SparkSession, coded: DataFrame, reader: Reader, network: Networ
     """
     ready(spark)
     others = [c for c in coded.columns if c.lower() not in ("coded", "n_tokens", "log_likelihood")]
-    hashed = [F.col(f"`{f.name}`") for f in coded.schema if "map<" not in f.dataType.simpleString()]
     # The rest of a row stays in one column, where no name can clash.
-    keyed = coded.select(F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("row"), F.xxhash64(*hashed).alias("key"),
+    keyed = coded.select(F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("row"), "coded.key",
                          "coded.classes", "coded.shares", F.size("coded.rare").alias("n_rare"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +248,7 @@ def score(spark: SparkSession, coded: DataFrame, reader: Reader, network: Networ
 
     scored = keyed.mapInArrow(run, with_fields(keyed.drop("classes"), n_tokens=T.LongType(), odds=T.DoubleType()))
     # What counts add to the shares of rare words. As a mean, it is the same for equal rows.
-    rare = coded.select(F.xxhash64(*hashed).alias("key"), F.explode("coded.rare").alias("word")) \
+    rare = coded.select("coded.key", F.explode("coded.rare").alias("word")) \
         .join(reader.counted.select("word", "n"), "word", "left") \
         .groupBy("key").agg(F.avg(F.coalesce(F.log("n"), F.length("word") * F.lit(LETTER))).alias("more"))
     whole = F.col("odds") + F.col("shares") + F.when(F.col("n_rare") > 0, F.col("n_rare") * F.col("more")).otherwise(0.0)

@@ -47,7 +47,8 @@ def test_word_order_matters(spark):
     assert score(spark, docs.limit(0), *fit(spark, docs.limit(0))).count() == 0
 
 
-def test_rare_words_keep_their_counts(spark):
+def test_rare_words_keep_their_counts(spark, monkeypatch):
+    monkeypatch.setattr(lm, "RARE", 1e-5)  # so that words seen twice are looked up
     texts = ["the " * 30_000] * 10 + ["rarely", "so rarely"]
     reader, network = fit(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     rows = [(0, "rarely"), (1, "barely"), (2, "rarely rarely barely"), (2, "rarely rarely barely"), (3, "barely barely barely")]
