@@ -207,7 +207,8 @@ def train(spark: SparkSession, coded: DataFrame, rounds: Sequence[int] = (8, 1))
     network = Network.fresh()
     for one_in in rounds:
         def run(batches: Iterator[pa.RecordBatch], start=network) -> Iterator[pa.RecordBatch]:
-            own, seen = Network(start.inside.copy(), start.outside.copy()), 0
+            # Unlike copy(), astype gives shipped arrays numpy's own type object, which subtract.at needs to be fast.
+            own, seen = Network(start.inside.astype(np.float32), start.outside.astype(np.float32)), 0
             for batch in batches:
                 for part in slices(batch, "classes", 1_000_000):
                     classes, around = windows(part.column("classes").to_pylist())
