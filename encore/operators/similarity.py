@@ -9,9 +9,12 @@ first (member frequency, then id). If two sets share at least ``t`` members, the
 ``|A| - t + 1`` members of ``A`` and of ``B`` must intersect (for a Jaccard threshold
 ``tau`` the prefix is ``|A| - ceil(tau |A|) + 1`` long). So candidate pairs come only
 from members inside some item's prefix - the rare members - and a member held by nearly
-everyone (the viral track, the shared account) almost never generates candidates. Each
-candidate is then verified by counting its shared members with a join over the members of
-its smaller set, which is exact.
+everyone (the viral track, the shared account) almost never generates candidates.
+
+Most candidates share one rare member and nothing else. What two sets share outside their
+common prefixes lies in the tail of one of them, so a pair whose shared prefix members and
+a whole tail don't add up to the threshold is dropped by its count alone. Only for the few
+pairs left are the tails looked up in the other set, which makes the overlap exact.
 """
 
 from __future__ import annotations
@@ -25,28 +28,27 @@ def _with_frequency(sets: DataFrame) -> DataFrame:
     return sets.join(freq, "member")
 
 
-def _prefix_by_overlap(sets: DataFrame, t: int) -> DataFrame:
-    """Prefix for an overlap threshold: every member except the ``t - 1`` last in the
-    rare-first order. Only those few are ranked, as a per-item top-k that Spark limits on
-    the map side before the shuffle, so a huge item is never sorted in one task."""
-    if t <= 1:
-        return sets
-    s = _with_frequency(sets)
+def _split_by_overlap(sets: DataFrame, t: int) -> tuple[DataFrame, DataFrame]:
+    """Prefix and tail for a tail of the ``t`` last members in the rare-first order. Only those
+    few are ranked, as a per-item top-k that Spark limits on the map side before the shuffle, so
+    a huge item is never sorted in one task."""
     last_first = Window.partitionBy("item").orderBy(F.col("_freq").desc(), F.col("member").desc())
-    tail = s.withColumn("_r", F.row_number().over(last_first)).filter(F.col("_r") <= t - 1).select(
+    tail = _with_frequency(sets).withColumn("_r", F.row_number().over(last_first)).filter(F.col("_r") <= t).select(
         "item", "member")
-    return sets.join(tail, ["item", "member"], "left_anti")
+    return sets.join(tail, ["item", "member"], "left_anti"), tail
 
 
 # Rank accuracy of the per-item cut-off quantile (rank error at most size / accuracy).
 CUTOFF_ACCURACY = 10_000
 # The cut-off is read off a grid of quantiles, rounded up to the next step.
 CUTOFF_STEPS = 100
+# Slack of bounds on counts, so that a rounded product drops no pair.
+ROUNDING = 1e-6
 
 
-def _prefix_by_jaccard(sets: DataFrame, sizes: DataFrame, tau: float) -> DataFrame:
-    """Prefix for a Jaccard threshold: at least the first ``|A| - ceil(tau |A|) + 1``
-    members in rare-first order.
+def _split_by_jaccard(sets: DataFrame, sizes: DataFrame, tau: float) -> tuple[DataFrame, DataFrame]:
+    """Prefix (with the item's size) and tail for a Jaccard threshold: at least the first
+    ``|A| - ceil(tau |A|) + 1`` members in rare-first order, and the others.
 
     Each item's cut-off is a quantile of a numeric order key (member frequency, then a
     member hash), read from a grid of quantiles at the first step beyond the needed rank
@@ -61,8 +63,10 @@ def _prefix_by_jaccard(sets: DataFrame, sizes: DataFrame, tau: float) -> DataFra
     grid = F.array(*[F.lit(i / CUTOFF_STEPS) for i in range(CUTOFF_STEPS + 1)])
     cuts = s.groupBy("item").agg(F.percentile_approx("_key", grid, CUTOFF_ACCURACY).alias("_cuts"))
     cut = cuts.join(sizes, "item").select(
-        "item", F.element_at("_cuts", (F.ceil(share * CUTOFF_STEPS) + 1).cast("int")).alias("_cut"))
-    return s.join(cut, "item").filter(F.col("_key") <= F.col("_cut")).select("item", "member")
+        "item", "size", F.element_at("_cuts", (F.ceil(share * CUTOFF_STEPS) + 1).cast("int")).alias("_cut"))
+    ranked = s.join(cut, "item")
+    return (ranked.filter(F.col("_key") <= F.col("_cut")).select("item", "member", "size"),
+            ranked.filter(F.col("_key") > F.col("_cut")).select("item", "member"))
 
 
 def similar_pairs(sets: DataFrame, min_overlap: int | None = None, min_jaccard: float | None = None) -> DataFrame:
@@ -76,27 +80,32 @@ def similar_pairs(sets: DataFrame, min_overlap: int | None = None, min_jaccard:
     sets = sets.select("item", "member").distinct()
     sizes = sets.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
     if min_overlap is not None:
-        prefix = _prefix_by_overlap(sets, min_overlap)
+        spare = min_overlap // 2  # a longer tail makes fewer candidates, a shorter one drops more of them
+        prefix, tail = _split_by_overlap(sets, spare)
+        fits, least = F.lit(True), F.lit(min_overlap - spare)
     else:
-        prefix = _prefix_by_jaccard(sets, sizes, min_jaccard)
-    a = prefix.select(F.col("item").alias("item_a"), "member")
-    b = prefix.select(F.col("item").alias("item_b"), "member")
-    candidates = a.join(b, "member").filter(F.col("item_a") < F.col("item_b")).select(
-        "item_a", "item_b").distinct()
-    sa = sizes.select(F.col("item").alias("item_a"), F.col("size").alias("size_a"))
-    sb = sizes.select(F.col("item").alias("item_b"), F.col("size").alias("size_b"))
-    cand = candidates.join(sa, "item_a").join(sb, "item_b")
-    # verify each candidate exactly, walking the members of its smaller set only
-    small_first = F.col("size_a") <= F.col("size_b")
-    cand = cand.select(
-        "item_a", "item_b", "size_a", "size_b",
-        F.when(small_first, F.col("item_a")).otherwise(F.col("item_b")).alias("_probe"),
-        F.when(small_first, F.col("item_b")).otherwise(F.col("item_a")).alias("_other"))
-    probe = sets.select(F.col("item").alias("_probe"), "member")
-    other = sets.select(F.col("item").alias("_other"), "member")
-    shared = cand.join(probe, "_probe").join(other, ["_other", "member"]).groupBy(
-        "item_a", "item_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("overlap"))
-    out = shared.withColumn(
+        prefix, tail = _split_by_jaccard(sets, sizes, min_jaccard)
+        smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+        fits = smaller >= larger * min_jaccard - ROUNDING
+        least = F.ceil((smaller + larger) * (min_jaccard / (1 + min_jaccard)) - ROUNDING) - F.ceil(larger * min_jaccard) + 1
+    a, b = (prefix.withColumnsRenamed({"item": f"item_{x}", "size": f"size_{x}"}) for x in "ab")
+    met = a.join(b, "member").filter((F.col("item_a") < F.col("item_b")) & fits)
+    candidates = met.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_met"), F.max(least).alias("_least")) \
+        .filter(F.col("_met") >= F.col("_least"))
+    # the item whose prefix ends first has all other shared members in its tail
+    both = candidates.select("item_a", "item_b", "_met", F.inline(F.array(
+        F.struct(F.col("item_a").alias("_of"), F.col("item_b").alias("_in"), F.lit(True).alias("_ab")),
+        F.struct(F.col("item_b").alias("_of"), F.col("item_a").alias("_in"), F.lit(False).alias("_ab")))))
+    held = sets.select(F.col("item").alias("_in"), "member", F.lit(True).alias("_held"))
+    shared = both.join(tail.withColumnRenamed("item", "_of"), "_of", "left").join(held, ["_in", "member"], "left") \
+        .groupBy("item_a", "item_b", "_met").agg(F.greatest(
+            F.count_if(F.col("_held") & F.col("_ab")), F.count_if(F.col("_held") & ~F.col("_ab"))).alias("_more")) \
+        .select("item_a", "item_b", (F.col("_met") + F.col("_more")).alias("overlap"))
+    if min_overlap is not None:
+        shared = shared.filter(F.col("overlap") >= min_overlap)
+    sa, sb = (sizes.select(F.col("item").alias(f"item_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
+    out = shared.join(sa, "item_a").join(sb, "item_b").withColumn(
         "jaccard", F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap")))
-    cond = (F.col("overlap") >= min_overlap) if min_overlap is not None else (F.col("jaccard") >= min_jaccard)
-    return out.filter(cond).select("item_a", "item_b", "overlap", "size_a", "size_b", "jaccard")
+    if min_jaccard is not None:
+        out = out.filter(F.col("jaccard") >= min_jaccard)
+    return out.select("item_a", "item_b", "overlap", "size_a", "size_b", "jaccard")

@@ -63,3 +63,31 @@ def test_label_propagation(spark):
     assert got[2] == ("Pop", 1) and got[4] == ("Rock", 1)
     assert got[3] == ("Pop", 2)  # weight 5 to node 2 beats weight 1 to node 4
     assert got[6] == (None, None) and got[7] == (None, None)
+
+
+def _most_rows(df) -> int:
+    """The most rows that any step of the query made."""
+    df.collect()
+    steps, most = [df._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        children, rows = step.children(), step.metrics().get("numOutputRows")
+        steps += [children.apply(i) for i in range(children.size())]
+        most = max(most, rows.get().value() if rows.isDefined() else 0)
+    return most
+
+
+def _acquainted(spark, items: int):
+    """Every two items share one member that no other item has."""
+    return spark.range(items).crossJoin(spark.range(items).withColumnRenamed("id", "other")).where("id != other") \
+        .selectExpr("id AS item", "least(id, other) * 1000 + greatest(id, other) AS member")
+
+
+def test_pairs_with_one_shared_member_cost_one_row(spark):
+    sets = _acquainted(spark, 80)
+    assert _most_rows(similarity.similar_pairs(sets, min_overlap=5)) <= 3 * sets.count()
