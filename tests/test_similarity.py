@@ -91,3 +91,12 @@ def _acquainted(spark, items: int):
 def test_pairs_with_one_shared_member_cost_one_row(spark):
     sets = _acquainted(spark, 80)
     assert _most_rows(similarity.similar_pairs(sets, min_overlap=5)) <= 3 * sets.count()
+
+
+def test_busy_item_links_without_reading_its_members_again(spark):
+    """One item has all members of the others."""
+    sets = _acquainted(spark, 60)
+    busy = sets.groupBy("member").count().selectExpr("-1L AS item", "member")
+    found = similarity.similar_pairs(sets.union(busy), min_overlap=5)
+    assert {(r.item_a, r.item_b, r.overlap) for r in found.collect()} == {(-1, i, 59) for i in range(60)}
+    assert _most_rows(found) <= 3 * (sets.count() + busy.count())
