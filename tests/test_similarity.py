@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
+
 from encore.operators import graph, similarity
 
 
@@ -100,3 +102,9 @@ def test_busy_item_links_without_reading_its_members_again(spark):
     found = similarity.similar_pairs(sets.union(busy), min_overlap=5)
     assert {(r.item_a, r.item_b, r.overlap) for r in found.collect()} == {(-1, i, 59) for i in range(60)}
     assert _most_rows(found) <= 3 * (sets.count() + busy.count())
+
+
+@pytest.mark.parametrize("alike", [0.4])
+def test_unlike_sets_are_dropped_by_their_count(spark, alike):
+    sets = _acquainted(spark, 80)
+    assert _most_rows(similarity.similar_pairs(sets, min_jaccard=alike)) <= 3 * sets.count()
