@@ -104,7 +104,7 @@ def test_busy_item_links_without_reading_its_members_again(spark):
     assert _most_rows(found) <= 3 * (sets.count() + busy.count())
 
 
-@pytest.mark.parametrize("alike", [0.4])
+@pytest.mark.parametrize("alike", [0.4, 0.1])
 def test_unlike_sets_are_dropped_by_their_count(spark, alike):
     sets = _acquainted(spark, 80)
     assert _most_rows(similarity.similar_pairs(sets, min_jaccard=alike)) <= 3 * sets.count()
