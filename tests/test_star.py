@@ -56,3 +56,15 @@ def test_wide_rows(tables, mode):
     names = {r.stream_id: (r.track_name, r.duration_sec, r.date, r.user_name) for r in rows}
     assert names[10] == ("Song", 200, day(3).date(), "Ann") and names[13] == (None, None, None, None)
     assert names[12] == ((None, None) if mode == "as_of" else ("Orphan", 90)) + (None, None)
+
+
+@pytest.mark.parametrize("mode", ["all"])
+def test_events_are_not_shuffled_for_the_calendar(spark, tables, mode):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)  # as with large dimensions
+    try:
+        plan = star.widen(*tables, mode)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "hashpartitioning(user_id" in plan and "hashpartitioning(date_key" not in plan
