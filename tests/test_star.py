@@ -58,7 +58,7 @@ def test_wide_rows(tables, mode):
     assert names[12] == ((None, None) if mode == "as_of" else ("Orphan", 90)) + (None, None)
 
 
-@pytest.mark.parametrize("mode", ["all"])
+@pytest.mark.parametrize("mode", ["all", "as_of"])
 def test_events_are_not_shuffled_for_the_calendar(spark, tables, mode):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
