@@ -6,8 +6,8 @@ listener-day. Output: pairs of items whose member sets overlap by at least a thr
 
 Prefix filtering: order every item's members by a global order that puts rare members
 first (member frequency, then id). If two sets share at least ``t`` members, the first
-``|A| - t + 1`` members of ``A`` and of ``B`` must intersect (for a Jaccard threshold
-``tau`` the prefix is ``|A| - ceil(tau |A|) + 1`` long). So candidate pairs come only
+``|A| - t + 1`` members of ``A`` and of ``B`` must intersect, and so must longer prefixes
+(for a Jaccard threshold ``tau``, ``|A| - ceil(tau |A|) + 1`` members are enough). So candidate pairs come only
 from members inside some item's prefix - the rare members - and a member held by nearly
 everyone (the viral track, the shared account) almost never generates candidates.
 
