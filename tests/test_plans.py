@@ -7,6 +7,7 @@ import re
 import pytest
 
 from encore.plans import audits, listeners, listening, model_tables
+from encore.plans.layers import Layers
 
 QUERIES = [
     listening.listening_by_genre_and_plan, listening.listener_profiles, listening.listen_gap_stats,
@@ -37,3 +38,10 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
 def test_reports_join_only_the_dimension_they_use(spark, sf001, report):
     plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"\bJoin (?:LeftOuter|Inner)", plan)) == 1
+
+
+def test_large_partitions_are_split_before_a_task_needs_gigabytes(spark, sf001):
+    """Sorting a shuffled partition takes about 20 times its size in memory."""
+    Layers(spark, sf001)
+    for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        assert spark.conf.get(f"spark.sql.adaptive.{name}") == "32m"
