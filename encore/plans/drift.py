@@ -10,26 +10,22 @@ from encore.functions import columns as C
 from encore.plans import model_tables as _M
 from encore.plans.layers import Layers
 
-# Dimension columns compared between the as-of and the current wide tables.
+# Dimension columns whose value at listening time is compared with the current one.
 COMPARED = ["artist_name", "genre", "track_name", "album_name", "user_name", "country", "subscription_type"]
 
 
 def _differs(col: str) -> Column:
-    return ~F.col(f"a_{col}").eqNullSafe(F.col(f"c_{col}"))
+    return ~F.col(col).eqNullSafe(F.col(f"now_{col}"))
 
 
 def wide_table_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC month of listening: listens, and how many of them saw a different genre,
     plan, country or any compared dimension value then than now."""
-    layers = Layers(spark, root)
-    events = layers.open("listen_history").select("stream_id", C.year_month("valid_from").alias("month"))
-    as_of = layers.wide("as_of").select("stream_id", *[F.col(c).alias(f"a_{c}") for c in COMPARED])
-    current = layers.wide("current").select("stream_id", *[F.col(c).alias(f"c_{c}") for c in COMPARED])
-    j = events.join(as_of, "stream_id").join(current, "stream_id")
+    listens = Layers(spark, root).wide("as_of_and_current")
     anything = F.lit(False)
     for c in COMPARED:
         anything = anything | _differs(c)
-    return j.groupBy("month").agg(
+    return listens.groupBy(C.year_month("listened_at").alias("month")).agg(
         F.count(F.lit(1)).alias("listens"),
         F.count_if(_differs("genre")).alias("genre_changed"),
         F.count_if(_differs("subscription_type")).alias("plan_changed"),

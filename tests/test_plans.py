@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from encore.plans import audits, listeners, listening, model_tables
+from encore.plans import audits, drift, listeners, listening, model_tables
 from encore.plans.layers import Layers
 
 QUERIES = [
@@ -40,6 +40,11 @@ def test_reports_join_only_the_dimension_they_use(spark, sf001, report):
     assert len(re.findall(r"\bJoin (?:LeftOuter|Inner)", plan)) == 1
 
 
+def test_drift_brings_events_together_once(spark, sf001):
+    plan = _plan(drift.wide_table_drift(spark, sf001))
+    assert len(re.findall(r"Exchange hashpartitioning\(stream_id", plan)) == 1
+
+
 def test_large_partitions_are_split_before_a_task_needs_gigabytes(spark, sf001):
     """Sorting a shuffled partition takes about 20 times its size in memory."""
     Layers(spark, sf001)

@@ -68,3 +68,14 @@ def test_events_are_not_shuffled_for_the_calendar(spark, tables, mode):
     finally:
         spark.conf.set(threshold, before)
     assert "hashpartitioning(user_id" in plan and "hashpartitioning(date_key" not in plan
+
+
+def test_current_values_beside_those_of_the_time(spark, tables):
+    """One row for each event, also where the dimension was first known after it; events are read and joined once."""
+    wide = star.widen(*tables, "as_of_and_current")
+    assert wide.columns[:len(star.WIDE_COLUMNS)] == star.WIDE_COLUMNS
+    got = {r.stream_id: (r.listened_at, r.genre, r.now_genre, r.track_name, r.now_track_name, r.subscription_type, r.now_subscription_type)
+           for r in wide.collect()}
+    assert wide.count() == 4 and got == {
+        10: (day(3), "Pop", "Rock", "Song", "Song", "Free", "Family"), 11: (day(13), "Rock", "Rock", "Song", "Song", "Family", "Family"),
+        12: (day(4), None, None, None, "Orphan", None, None), 13: (day(1), None, None, None, None, None, None)}
