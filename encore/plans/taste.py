@@ -22,12 +22,18 @@ NEIGHBOURS_PER_ARTIST = 10
 BACKFILL_MIN_SHARED_LISTENERS = 5
 
 
+def _artist_listeners(layers: Layers) -> DataFrame:
+    """Which listeners (``member``) have played tracks that are now by an artist (``item``)."""
+    by_artist = layers.track_artists().filter(F.col("artist_id").isNotNull())
+    return layers.plays().filter(F.col("user_id").isNotNull()).join(by_artist, "track_id").select(
+        F.col("artist_id").alias("item"), F.col("user_id").alias("member"))
+
+
 def listener_similarity_components(spark: SparkSession, root: str, min_shared: int = MIN_SHARED_TRACKS) -> DataFrame:
     """Communities of listeners linked by sharing at least five distinct tracks: one row per
     linked listener with the smallest user id of its component and the component size."""
-    f = Layers(spark, root).open("listen_history").filter(
-        F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
-    sets = f.select(F.col("user_id").alias("item"), F.col("track_id").alias("member")).distinct()
+    f = Layers(spark, root).plays().filter(F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
+    sets = f.select(F.col("user_id").alias("item"), F.col("track_id").alias("member"))
     links = similarity.similar_pairs(sets, min_overlap=min_shared).select(
         F.col("item_a").alias("src"), F.col("item_b").alias("dst"))
     comp = graph.connected_components(spark, links)
@@ -91,9 +97,7 @@ def genre_backfill_propagation(spark: SparkSession, root: str,
     artists = layers.open("artist_history").select("artist_id", "artist_name", "genre")
     known = F.when(F.trim(F.col("genre")) != "", F.col("genre"))
     seeds = artists.select(F.col("artist_id").alias("node"), known.alias("label"))
-    e = enriched_listens(layers).filter(F.col("artist_id").isNotNull() & F.col("user_id").isNotNull())
-    sets = e.select(F.col("artist_id").alias("item"), F.col("user_id").alias("member")).distinct()
-    links = similarity.similar_pairs(sets, min_overlap=min_shared).select(
+    links = similarity.similar_pairs(_artist_listeners(layers), min_overlap=min_shared).select(
         F.col("item_a").alias("src"), F.col("item_b").alias("dst"), F.col("overlap").alias("weight"))
     filled = graph.propagate_labels(spark, links, seeds)
     return artists.join(filled, artists["artist_id"] == filled["node"], "left").select(

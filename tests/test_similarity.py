@@ -108,3 +108,16 @@ def test_busy_item_links_without_reading_its_members_again(spark):
 def test_unlike_sets_are_dropped_by_their_count(spark, alike):
     sets = _acquainted(spark, 80)
     assert _most_rows(similarity.similar_pairs(sets, min_jaccard=alike)) <= 3 * sets.count()
+
+
+def test_pairs_that_share_too_little_are_dropped_before_counting(spark):
+    """All items share the same three members, and each has four of its own."""
+    sets = spark.range(200).selectExpr("id AS item", "explode(concat(array(-1L, -2L, -3L), sequence(id * 4, id * 4 + 3))) AS member")
+    found = similarity.similar_pairs(sets, min_overlap=5)
+    assert _most_rows(found) <= 3 * sets.count() and found.isEmpty()
+
+
+def test_small_items_are_left_out(spark):
+    sets = spark.createDataFrame([(i, m) for i, n in ((1, 4), (2, 4), (3, 3)) for m in range(n)], "item long, member long")
+    found = similarity.similar_pairs(sets, min_jaccard=0.5, min_size=4).collect()
+    assert [(r.item_a, r.item_b, r.overlap) for r in found] == [(1, 2, 4)]
