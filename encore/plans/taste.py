@@ -46,12 +46,7 @@ def artist_listener_overlap(spark: SparkSession, root: str, min_listeners: int =
                             min_jaccard: float = OVERLAP_JACCARD) -> DataFrame:
     """Artist pairs (artist_a < artist_b) whose listener sets have Jaccard similarity of at
     least 0.4, among artists with at least 50 listeners; the value is exact."""
-    e = enriched_listens(Layers(spark, root)).filter(
-        F.col("artist_id").isNotNull() & F.col("user_id").isNotNull())
-    sets = e.select(F.col("artist_id").alias("item"), F.col("user_id").alias("member")).distinct()
-    big = sets.groupBy("item").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_listeners)
-    sets = sets.join(big.select("item"), "item", "left_semi")
-    pairs = similarity.similar_pairs(sets, min_jaccard=min_jaccard)
+    pairs = similarity.similar_pairs(_artist_listeners(Layers(spark, root)), min_jaccard=min_jaccard, min_size=min_listeners)
     return pairs.select(F.col("item_a").alias("artist_a"), F.col("item_b").alias("artist_b"),
                         F.col("jaccard").alias("jaccard_estimate"))
 

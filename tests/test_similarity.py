@@ -8,6 +8,7 @@ import random
 import pytest
 
 from encore.operators import graph, similarity
+from encore.plans import taste
 
 
 def _random_sets(seed: int, items: int, members: int, hot: int):
@@ -121,3 +122,8 @@ def test_small_items_are_left_out(spark):
     sets = spark.createDataFrame([(i, m) for i, n in ((1, 4), (2, 4), (3, 3)) for m in range(n)], "item long, member long")
     found = similarity.similar_pairs(sets, min_jaccard=0.5, min_size=4).collect()
     assert [(r.item_a, r.item_b, r.overlap) for r in found] == [(1, 2, 4)]
+
+
+@pytest.mark.parametrize("query", [taste.artist_listener_overlap])
+def test_artists_are_compared_without_building_history_again(spark, sf001, query):
+    assert not any("listen_feed" in file for file in query(spark, sf001).inputFiles())
