@@ -124,6 +124,6 @@ def test_small_items_are_left_out(spark):
     assert [(r.item_a, r.item_b, r.overlap) for r in found] == [(1, 2, 4)]
 
 
-@pytest.mark.parametrize("query", [taste.artist_listener_overlap])
+@pytest.mark.parametrize("query", [taste.artist_listener_overlap, taste.artist_similarity_neighbours])
 def test_artists_are_compared_without_building_history_again(spark, sf001, query):
     assert not any("listen_feed" in file for file in query(spark, sf001).inputFiles())
