@@ -50,3 +50,12 @@ def test_large_partitions_are_split_before_a_task_needs_gigabytes(spark, sf001):
     Layers(spark, sf001)
     for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         assert spark.conf.get(f"spark.sql.adaptive.{name}") == "32m"
+
+
+@pytest.mark.parametrize("query", [model_tables.listen_wide_current, model_tables.listen_wide_as_of])
+def test_the_carry_class_is_not_shuffled(spark, sf001, capsys, query):
+    """It follows from the device type."""
+    wide = query(spark, sf001)
+    wide.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    assert any("device_type" in columns for columns in shuffled) and not any("is_carryable" in columns for columns in shuffled)
