@@ -59,3 +59,8 @@ def test_the_carry_class_is_not_shuffled(spark, sf001, capsys, query):
     wide.explain("formatted")
     shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
     assert any("device_type" in columns for columns in shuffled) and not any("is_carryable" in columns for columns in shuffled)
+
+
+def test_diversity_counts_without_a_row_for_each_count(spark, sf001):
+    plan = listening.listener_genre_diversity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
