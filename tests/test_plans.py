@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from encore.plans import audits, drift, listeners, listening, model_tables
+from encore.plans import audits, drift, listeners, listening, model_tables, restatements
 from encore.plans.layers import Layers
 
 QUERIES = [
@@ -61,6 +61,13 @@ def test_the_carry_class_is_not_shuffled(spark, sf001, capsys, query):
     assert any("device_type" in columns for columns in shuffled) and not any("is_carryable" in columns for columns in shuffled)
 
 
+def test_partition_size_is_bounded_however_few_partitions_a_session_has(spark, sf001):
+    """Shuffles start with many partitions, which are merged where they are small."""
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 400
+    plan = restatements.monthly_restatements(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(stream_id" in plan and ", 400)" in plan
+
+
 def test_diversity_counts_without_a_row_for_each_count(spark, sf001):
     plan = listening.listener_genre_diversity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan
