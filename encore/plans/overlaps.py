simultaneous_listens: shuffle starts and ends once by listener and day

Symptom: The query shuffled ten times what it read, and built the history of listens twice.
Evidence: Over 0.06 GB (2.97 million rows) it wrote 613 MB to shuffles and read 709 MB; starts and ends were dealt out by instant, then again by day, for each of two uses.
Fix: Deal them out by listener and day before both uses, sort ends before starts instead of summing up each instant, and join carried counts only to days that an event runs into or out of.
Effect: at 1 GB of input CPU 1005 -> 708 s, shuffle 6.35 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 537 -> 457 MB; at 6 GB of input CPU 4595 -> 2556 s, shuffle 38.78 -> 15.94 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 537 -> 420 MB; with hot keys, at 1 GB of input CPU 1019 -> 691 s, shuffle 5.87 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 503 -> 457 MB.

@@ -14,27 +14,30 @@ DAY = 86_400_000_000
 def simultaneous_listens(spark: SparkSession, root: str) -> DataFrame:
     """Per listener with overlapping events: how many overlap, the most at one instant, and for how long.
 
-    Starts and ends are swept in time order. Each day of a listener is a group of its own that
-    begins with the count of events still running, so the busiest account is spread over many tasks.
-    An event overlaps no other if it runs alone from its start to the next start or end, its own.
+    Starts and ends are swept in time order, ends first where they meet. Each day of a listener is a group of
+    its own, so the busiest account is spread over many tasks. All steps within a day share one shuffle.
+    Only days into or out of which an event runs need to know of other days: the count of events still
+    running when they begin, and the listener's next start or end.
+    An event overlaps no other if it runs alone from its start and the next thing to come is an end, its own.
     """
     events = Layers(spark, root).open("listen_history").where("user_id IS NOT NULL AND listen_duration > 0").select(
         "user_id", F.unix_micros("valid_from").alias("start"), F.col("listen_duration").cast("long").alias("seconds"))
-    moments = F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
-                               F.struct((F.col("start") + F.col("seconds") * 1_000_000).alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))))
-    instants = events.select("user_id", moments).groupBy("user_id", F.floor(F.col("at") / DAY).alias("day"), "at") \
-        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    both = F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                            F.struct((F.col("start") + F.col("seconds") * 1_000_000).alias("at"), F.lit(-1).alias("change"))))
+    moments = events.select("user_id", both).withColumn("day", F.floor(F.col("at") / DAY)).repartition("user_id", "day")
     days = Window.partitionBy("user_id").orderBy("day")
-    carried = instants.groupBy("user_id", "day").agg(F.sum(F.col("starts") - F.col("ends")).alias("more"), F.min(F.struct("at", "ends")).alias("first")) \
-        .select("user_id", "day", F.coalesce(F.sum("more").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("running"),
-                F.lead("first").over(days).alias("next_day"))
-    day = Window.partitionBy("user_id", "day").orderBy("at")
-    swept = instants.join(carried, ["user_id", "day"]).select(
-        "user_id", "at", "starts", (F.col("running") + F.sum(F.col("starts") - F.col("ends")).over(day)).alias("active"),
-        F.coalesce(F.lead(F.struct("at", "ends")).over(day), F.col("next_day")).alias("next"))
-    alone = (F.col("active") == 1) & (F.col("starts") == 1) & (F.col("next.ends") > 0)
+    carried = moments.groupBy("user_id", "day").agg(F.sum("change").alias("more"), F.min(F.struct("at", "change")).alias("first")) \
+        .select("user_id", "day", "more", F.coalesce(F.sum("more").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("running"),
+                F.lead("first").over(days).alias("next_day")).where("running > 0 OR running + more > 0").drop("more")
+    day = Window.partitionBy("user_id", "day").orderBy("at", "change")
+    within = moments.select("*", F.sum("change").over(day.rowsBetween(Window.unboundedPreceding, 0)).alias("more"),
+                            F.lead(F.struct("at", "change")).over(day).alias("next"))
+    swept = within.join(carried, ["user_id", "day"], "left").select(
+        "user_id", "at", "change", (F.coalesce("running", F.lit(0)) + F.col("more")).alias("active"), F.coalesce("next", "next_day").alias("next"))
+    starts = F.col("change") == 1
+    alone = starts & (F.col("active") == 1) & (F.col("next.change") == -1)
     return swept.groupBy("user_id").agg(
-        F.sum("starts").alias("listens"), (F.sum("starts") - F.count_if(alone)).alias("overlapping_listens"), F.max("active").alias("peak_listens"),
+        F.count_if(starts).alias("listens"), (F.count_if(starts) - F.count_if(alone)).alias("overlapping_listens"), F.max("active").alias("peak_listens"),
         (F.sum(F.when(F.col("active") > 1, F.col("next.at") - F.col("at"))) / 1_000_000).alias("overlap_seconds")).where("peak_listens > 1")
 
 
